@@ -22,6 +22,7 @@ class ColumnSpec:
     comment: str | None = None
     generated: str | None = None  # Spark SQL expression computed on write
     max_length: int | None = None  # characters, for VARCHAR columns
+    default: str | None = None  # "CURRENT_TIMESTAMP" or a Spark SQL literal, used when omitted
 
 
 @dataclass(frozen=True)
@@ -55,6 +56,8 @@ class TableSpec:
             text = f"`{c.name}` {c.type}"
             if not c.nullable:
                 text += " NOT NULL"
+            if c.default:
+                text += f" DEFAULT {c.default}"
             if c.comment:
                 text += f" COMMENT '{_sql_text(c.comment)}'"
             cols.append(text)
@@ -125,10 +128,11 @@ LAYER_COMMENTS = {
 }
 
 
-def complete(spec: TableSpec, df: DataFrame) -> DataFrame:
-    """Select ``df`` in table order, adding omitted nullable columns as null and generated columns.
+def complete(spec: TableSpec, df: DataFrame, now=None) -> DataFrame:
+    """Select ``df`` in table order, filling omitted columns from defaults, generation rules or null.
 
-    A generated column that the caller supplied is kept, so that :func:`guard` can check it.
+    A default of ``CURRENT_TIMESTAMP`` takes ``now``, the job's clock read once. A generated column
+    that the caller supplied is kept, so that :func:`guard` can check it.
     """
     present = set(df.columns)
     cols: list[Column] = []
@@ -136,6 +140,9 @@ def complete(spec: TableSpec, df: DataFrame) -> DataFrame:
         c = spec.column(name)
         if name in present:
             cols.append(F.col(name).cast(c.type).alias(name))
+        elif c.default:
+            value = F.lit(now) if c.default.upper() == "CURRENT_TIMESTAMP" and now is not None else F.expr(c.default)
+            cols.append(value.cast(c.type).alias(name))
         elif c.generated:
             cols.append(F.expr(c.generated).cast(c.type).alias(name))
         elif c.nullable:

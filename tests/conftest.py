@@ -42,8 +42,12 @@ def duck(folder: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
+    import datetime as dt
+
     if v is None:
         return None
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, float):
         if math.isnan(v):
             return None
