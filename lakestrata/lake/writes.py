@@ -118,13 +118,19 @@ def rewrite_partitions(lake: Lake, spec: TableSpec, new_rows: DataFrame, affecte
                 lake.table_name(spec), overwrite=True)
     for p in affected:
         if tuple(p) not in present:
-            spec_text = ", ".join(f"`{c}` = {int(v)}" for c, v in zip(spec.partitioned_by, p))
+            spec_text = ", ".join(f"`{c}` = {_partition_literal(v)}" for c, v in zip(spec.partitioned_by, p))
             spark.sql(f"ALTER TABLE {lake.table_name(spec)} DROP IF EXISTS PARTITION ({spec_text})")
     result = WriteResult(**{k: int(observed[k] or 0) for k in (counts or {})})
     record(lake, spec, operation, result)
     return result
 
 
+def _partition_literal(value) -> str:
+    if isinstance(value, bool) or not isinstance(value, int):
+        return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return str(value)
+
+
 # history ---------------------------------------------------------------------------------
 
 
