@@ -128,11 +128,12 @@ LAYER_COMMENTS = {
 }
 
 
-def complete(spec: TableSpec, df: DataFrame, now=None) -> DataFrame:
+def complete(spec: TableSpec, df: DataFrame, now=None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Select ``df`` in table order, filling omitted columns from defaults, generation rules or null.
 
     A default of ``CURRENT_TIMESTAMP`` takes ``now``, the job's clock read once. A generated column
-    that the caller supplied is kept, so that :func:`guard` can check it.
+    that the caller supplied is kept, so that :func:`guard` can check it. Columns named in ``keep``
+    are carried along after the table's columns.
     """
     present = set(df.columns)
     cols: list[Column] = []
@@ -149,7 +150,7 @@ def complete(spec: TableSpec, df: DataFrame, now=None) -> DataFrame:
             cols.append(F.lit(None).cast(c.type).alias(name))
         else:
             raise ValueError(f"{spec.layer}.{spec.name}: column {name} is required")
-    return df.select(*cols)
+    return df.select(*cols, *[F.col(k) for k in keep])
 
 
 def violations(spec: TableSpec) -> list[tuple[str, Column]]:

@@ -61,10 +61,10 @@ def append(lake: Lake, spec: TableSpec, df: DataFrame, operation: str = "WRITE",
         rows = rows.hint("rebalance", *spec.partitioned_by)
     obs = Observation(f"append_{spec.name}")
     rows = rows.observe(obs, F.count(F.lit(1)).alias("n"))
-    writer = rows.write
-    if max_records_per_file:
-        writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
-    writer.insertInto(lake.table_name(spec))
+    # insertInto takes the record cap from the session, not from writer options.
+    cap = {"spark.sql.files.maxRecordsPerFile": str(max_records_per_file)} if max_records_per_file else {}
+    with session_conf(lake.spark, cap):
+        rows.write.insertInto(lake.table_name(spec))
     n = int(obs.get["n"])
     if n:
         record(lake, spec, operation, WriteResult(rows_inserted=n))
@@ -91,7 +91,8 @@ def distinct_partitions(spec: TableSpec, df: DataFrame) -> list[tuple]:
 
 
 def rewrite_partitions(lake: Lake, spec: TableSpec, new_rows: DataFrame, affected: list[tuple],
-                       operation: str, counts: dict[str, Column] | None = None) -> WriteResult:
+                       operation: str, counts: dict[str, Column] | None = None, layout: str | None = None,
+                       layout_tasks: int | None = None, max_records_per_file: int | None = None) -> WriteResult:
     """Replace the contents of the ``affected`` partitions with ``new_rows``.
 
     ``new_rows`` must hold the complete new contents of those partitions and no other rows; rows
@@ -108,14 +109,21 @@ def rewrite_partitions(lake: Lake, spec: TableSpec, new_rows: DataFrame, affecte
     observed_rows = new_rows.observe(obs, *metrics)
     if "_drop" in new_rows.columns:
         observed_rows = observed_rows.filter(~F.col("_drop"))
-    guard(spec, complete(spec, observed_rows)).write.parquet(staged_path)
+    keep = (layout,) if layout else ()
+    guard(spec, complete(spec, observed_rows, keep=keep)).write.parquet(staged_path)
     observed = obs.get
-    staged = spark.read.parquet(staged_path).select(*spec.table_order)
+    staged = spark.read.parquet(staged_path)
     present = set(distinct_partitions(spec, staged)) if spec.partitioned_by else set()
-    with session_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+    if layout:
+        laid_out = staged.repartition(layout_tasks or 1, *spec.partitioned_by, layout).select(*spec.table_order)
+    else:
+        laid_out = staged.select(*spec.table_order).hint("rebalance", *spec.partitioned_by)
+    settings = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
+    if max_records_per_file:
+        settings["spark.sql.files.maxRecordsPerFile"] = str(max_records_per_file)
+    with session_conf(spark, settings):
         if int(observed["_rows"]):
-            staged.hint("rebalance", *spec.partitioned_by).write.insertInto(
-                lake.table_name(spec), overwrite=True)
+            laid_out.write.insertInto(lake.table_name(spec), overwrite=True)
     for p in affected:
         if tuple(p) not in present:
             spec_text = ", ".join(f"`{c}` = {_partition_literal(v)}" for c, v in zip(spec.partitioned_by, p))
