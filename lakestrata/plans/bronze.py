@@ -10,6 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from lakestrata.lake.catalog import Lake
 from lakestrata.lake.spec import BRONZE_RATINGS, BRONZE_TAGS, BRONZE_TAGS_STAGING, TableSpec
@@ -170,3 +171,61 @@ WHERE userId IS NOT NULL AND timestamp_event IS NOT NULL
 GROUP BY userId, timestamp_event
 HAVING count(*) > 1
 """
+
+
+def change_batch_report(updates: DataFrame, tags: DataFrame) -> DataFrame:
+    """Per change batch: changes, distinct keys, keys already tagged, null keys, late and repeated rows.
+
+    A change is late when it was received before the latest receipt of any lower batch. Every
+    figure is an aggregate per batch; the running maximum runs over one row per batch.
+    """
+    complete_key = F.col("userId").isNotNull() & F.col("timestamp_event").isNotNull()
+    per_batch = updates.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("changes"), F.max("received_at").alias("_last_received"),
+        F.sum(F.when(~complete_key, 1).otherwise(0)).alias("null_keys"))
+    prior = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per batch: the window over batches never sees change rows.
+    bounds = per_batch.select("batch_id", F.max("_last_received").over(prior).alias("_prior_last"))
+    late = (updates.join(bounds, "batch_id").groupBy("batch_id")
+            .agg(F.sum(F.when(F.col("received_at") < F.col("_prior_last"), 1).otherwise(0)).alias("late")))
+    keys = updates.filter(complete_key).select("batch_id", *MERGE_KEY).distinct()
+    tagged = tags.filter(F.col("userId").isNotNull() & F.col("timestamp_event").isNotNull()).select(*MERGE_KEY).distinct()
+    key_counts = (keys.join(tagged.withColumn("_tagged", F.lit(1)), MERGE_KEY, "left").groupBy("batch_id")
+                  .agg(F.count(F.lit(1)).alias("keys"), F.count("_tagged").alias("existing_keys")))
+    repeated = (updates.groupBy(*updates.columns).agg(F.count(F.lit(1)).alias("_n")).groupBy("batch_id")
+                .agg(F.sum(F.col("_n") - 1).alias("repeated")))
+    out = per_batch.join(late, "batch_id", "left").join(key_counts, "batch_id", "left").join(repeated, "batch_id", "left")
+    zero = F.lit(0)
+    return out.select("batch_id", F.col("changes").cast("bigint"),
+                      F.coalesce("keys", zero).cast("bigint").alias("keys"),
+                      F.coalesce("existing_keys", zero).cast("bigint").alias("existing_keys"),
+                      F.col("null_keys").cast("bigint"), F.coalesce("late", zero).cast("bigint").alias("late"),
+                      F.coalesce("repeated", zero).cast("bigint").alias("repeated"))
+
+
+def tag_updates_batch_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per change batch: how many changes, how many hit existing tag keys, how many arrived late."""
+    return change_batch_report(read_input(spark, folder, "tag_updates"), read_input(spark, folder, "movie_tags"))
+
+
+TAG_UPDATES_BATCH_REPORT_SQL = """
+WITH b AS (SELECT batch_id, count(*) AS changes, max(received_at) AS last_received,
+                  count(*) FILTER (WHERE userId IS NULL OR timestamp_event IS NULL) AS null_keys
+           FROM tag_updates GROUP BY batch_id),
+p AS (SELECT batch_id, max(last_received) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+             AS prior_last FROM b),
+l AS (SELECT u.batch_id, count(*) FILTER (WHERE u.received_at < p.prior_last) AS late
+      FROM tag_updates u JOIN p ON u.batch_id = p.batch_id GROUP BY u.batch_id),
+k AS (SELECT DISTINCT batch_id, userId, timestamp_event FROM tag_updates
+      WHERE userId IS NOT NULL AND timestamp_event IS NOT NULL),
+t AS (SELECT DISTINCT userId, timestamp_event FROM movie_tags WHERE userId IS NOT NULL AND timestamp_event IS NOT NULL),
+kc AS (SELECT k.batch_id, count(*) AS keys, count(t.userId) AS existing_keys
+       FROM k LEFT JOIN t ON k.userId = t.userId AND k.timestamp_event = t.timestamp_event GROUP BY k.batch_id),
+r AS (SELECT batch_id, sum(n - 1) AS repeated FROM (
+        SELECT batch_id, count(*) AS n FROM tag_updates
+        GROUP BY batch_id, userId, movieId, tag, timestamp_event, received_at) GROUP BY batch_id)
+SELECT b.batch_id, b.changes, coalesce(kc.keys, 0) AS keys, coalesce(kc.existing_keys, 0) AS existing_keys,
+       b.null_keys, coalesce(l.late, 0) AS late, coalesce(r.repeated, 0)::BIGINT AS repeated
+FROM b LEFT JOIN l ON b.batch_id = l.batch_id LEFT JOIN kc ON b.batch_id = kc.batch_id
+LEFT JOIN r ON b.batch_id = r.batch_id
+"""

@@ -125,3 +125,26 @@ def sized_write(spark: SparkSession, folder: str, max_records_per_file: int = 1_
                            load_time or utc_now())
     sized_append(lake, BRONZE_RATINGS, rows, max_records_per_file, max_files)
     return lake.table(BRONZE_RATINGS)
+
+
+def catalog_tables_report(dbs: DataFrame, tbls: DataFrame) -> DataFrame:
+    """One row per catalog table whose schema exists, with the schema's catalog, name, comment,
+    location and owners; many tables join to one schema."""
+    d = dbs.select("db_id", "ctlg_name", F.col("name").alias("db_name"), F.col("desc").alias("db_desc"),
+                   "db_location_uri", "owner_name", "owner_type")
+    t = tbls.select("tbl_id", "db_id", "tbl_type", "tbl_name", F.col("owner").alias("tbl_owner"),
+                    F.col("owner_type").alias("tbl_owner_type"))
+    return t.join(d, "db_id").select("tbl_id", "ctlg_name", "db_name", "db_desc", "db_location_uri", "owner_name",
+                                     "owner_type", "tbl_type", "tbl_name", "tbl_owner", "tbl_owner_type")
+
+
+def catalog_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The metastore's tables joined to their schemas, as a catalog report."""
+    return catalog_tables_report(read_input(spark, folder, "catalog_dbs"), read_input(spark, folder, "catalog_tbls"))
+
+
+CATALOG_REPORT_SQL = """
+SELECT t.tbl_id, d.ctlg_name, d.name AS db_name, d."desc" AS db_desc, d.db_location_uri, d.owner_name, d.owner_type,
+       t.tbl_type, t.tbl_name, t.owner AS tbl_owner, t.owner_type AS tbl_owner_type
+FROM catalog_tbls t JOIN catalog_dbs d ON t.db_id = d.db_id
+"""
