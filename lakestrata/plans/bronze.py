@@ -229,3 +229,51 @@ SELECT b.batch_id, b.changes, coalesce(kc.keys, 0) AS keys, coalesce(kc.existing
 FROM b LEFT JOIN l ON b.batch_id = l.batch_id LEFT JOIN kc ON b.batch_id = kc.batch_id
 LEFT JOIN r ON b.batch_id = r.batch_id
 """
+
+
+# Reference SQL with the job's clock as a parameter; fill in with str.format(load_time=…, merge_time=…),
+# times written as 'YYYY-MM-DD HH:MM:SS.ffffff' in UTC.
+_STAMPED = """userId, movieId, {value}, timestamp_event, TIMESTAMPTZ '{load_time}' AS created_datetime,
+       year(TIMESTAMPTZ '{load_time}')::INTEGER AS created_date_year,
+       month(TIMESTAMPTZ '{load_time}')::INTEGER AS created_date_month,
+       day(TIMESTAMPTZ '{load_time}')::INTEGER AS created_date_day, NULL::TIMESTAMPTZ AS modified_datetime"""
+
+TAGS_CSV_TO_BRONZE_SQL_TEMPLATE = "SELECT " + _STAMPED.replace("{value}", "tag") + " FROM movie_tags"
+RATINGS_CSV_TO_BRONZE_SQL_TEMPLATE = "SELECT " + _STAMPED.replace("{value}", "rating") + " FROM movie_ratings"
+
+STAGED_TAG_UPSERT_SQL_TEMPLATE = """
+WITH t AS (SELECT * FROM movie_tags WHERE userId IS DISTINCT FROM 4),
+s AS (SELECT userId, movieId, 'TERROR' AS tag, timestamp_event FROM movie_tags WHERE userId IN (3, 4)),
+m AS (SELECT t.userId, t.movieId, s.tag, t.timestamp_event, TIMESTAMPTZ '{merge_time}' AS modified_datetime
+      FROM t JOIN s ON t.userId = s.userId AND t.timestamp_event = s.timestamp_event),
+k AS (SELECT t.*, NULL::TIMESTAMPTZ AS modified_datetime FROM t
+      WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.userId = t.userId AND s.timestamp_event = t.timestamp_event)),
+i AS (SELECT s.*, NULL::TIMESTAMPTZ AS modified_datetime FROM s
+      WHERE NOT EXISTS (SELECT 1 FROM t WHERE s.userId = t.userId AND s.timestamp_event = t.timestamp_event)),
+a AS (SELECT * FROM m UNION ALL SELECT * FROM k UNION ALL SELECT * FROM i)
+SELECT userId, movieId, tag, timestamp_event, TIMESTAMPTZ '{load_time}' AS created_datetime,
+       year(TIMESTAMPTZ '{load_time}')::INTEGER AS created_date_year,
+       month(TIMESTAMPTZ '{load_time}')::INTEGER AS created_date_month,
+       day(TIMESTAMPTZ '{load_time}')::INTEGER AS created_date_day, modified_datetime FROM a
+"""
+
+TAG_UPDATES_UPSERT_SQL_TEMPLATE = """
+WITH c AS (SELECT * FROM tag_updates WHERE userId IS NOT NULL AND timestamp_event IS NOT NULL),
+l AS (SELECT userId, movieId, tag, timestamp_event FROM (
+        SELECT *, row_number() OVER (PARTITION BY userId, timestamp_event
+                                     ORDER BY received_at DESC, batch_id DESC, tag DESC NULLS LAST) AS rn FROM c)
+      WHERE rn = 1),
+s AS (SELECT * FROM l UNION ALL
+      SELECT userId, movieId, tag, timestamp_event FROM tag_updates WHERE userId IS NULL OR timestamp_event IS NULL),
+t AS (SELECT t.userId, t.movieId, CASE WHEN s.userId IS NOT NULL THEN s.tag ELSE t.tag END AS tag, t.timestamp_event,
+             TIMESTAMPTZ '{load_time}' AS created_datetime,
+             CASE WHEN s.userId IS NOT NULL THEN TIMESTAMPTZ '{merge_time}' END AS modified_datetime
+      FROM movie_tags t LEFT JOIN l s ON t.userId = s.userId AND t.timestamp_event = s.timestamp_event),
+i AS (SELECT s.userId, s.movieId, s.tag, s.timestamp_event, TIMESTAMPTZ '{merge_time}' AS created_datetime,
+             NULL::TIMESTAMPTZ AS modified_datetime FROM s
+      WHERE NOT EXISTS (SELECT 1 FROM movie_tags t WHERE t.userId = s.userId AND t.timestamp_event = s.timestamp_event)),
+a AS (SELECT * FROM t UNION ALL SELECT * FROM i)
+SELECT userId, movieId, tag, timestamp_event, created_datetime, year(created_datetime)::INTEGER AS created_date_year,
+       month(created_datetime)::INTEGER AS created_date_month, day(created_datetime)::INTEGER AS created_date_day,
+       modified_datetime FROM a
+"""
