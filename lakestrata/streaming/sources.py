@@ -15,12 +15,19 @@ KAFKA_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 
 def file_stream(spark: SparkSession, folder: str, name: str, max_files_per_batch: int = 1) -> DataFrame:
     """Stream the Parquet files named ``name.parquet`` (a file or a folder of parts) under ``folder``."""
-    schema = spark.read.parquet(f"{folder}/{name}.parquet").schema
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", max_files_per_batch)
-            .option("pathGlobFilter", f"{name}.parquet")
-            .option("recursiveFileLookup", "false")
-            .parquet(folder))
+    path = f"{folder}/{name}.parquet"
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_batch)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    # A single file: watch its folder for files of exactly that name.
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory()
 
 
 def kafka_stream(spark: SparkSession, servers: str, topics: list[str], max_offsets_per_batch: int = 100_000,
