@@ -31,7 +31,6 @@ from lakestrata.operators.changes import (
     MATCHED,
     MergeConflict,
     find_multiple_matches,
-    key_condition,
     mark_deletes,
     merge,
     update_where,
@@ -105,6 +104,9 @@ def rewrite_partitions(lake: Lake, spec: TableSpec, new_rows: DataFrame, affecte
     obs = Observation(f"rewrite_{spec.name}")
     kept = ~F.col("_drop") if "_drop" in new_rows.columns else F.lit(True)
     metrics = [F.sum(F.when(kept, 1).otherwise(0)).alias("_rows")]
+    if spec.partitioned_by:
+        # The partitions that keep rows, gathered while staging: one entry per partition.
+        metrics.append(F.collect_set(F.when(kept, F.struct(*spec.partitioned_by))).alias("_parts"))
     metrics += [F.coalesce(c, F.lit(0)).alias(k) for k, c in (counts or {}).items()]
     observed_rows = new_rows.observe(obs, *metrics)
     if "_drop" in new_rows.columns:
@@ -113,7 +115,7 @@ def rewrite_partitions(lake: Lake, spec: TableSpec, new_rows: DataFrame, affecte
     guard(spec, complete(spec, observed_rows, keep=keep)).write.parquet(staged_path)
     observed = obs.get
     staged = spark.read.parquet(staged_path)
-    present = set(distinct_partitions(spec, staged)) if spec.partitioned_by else set()
+    present = {tuple(p) for p in observed["_parts"]} if spec.partitioned_by else set()
     if layout:
         laid_out = staged.repartition(layout_tasks or 1, *spec.partitioned_by, layout).select(*spec.table_order)
     else:
@@ -124,10 +126,11 @@ def rewrite_partitions(lake: Lake, spec: TableSpec, new_rows: DataFrame, affecte
     with session_conf(spark, settings):
         if int(observed["_rows"]):
             laid_out.write.insertInto(lake.table_name(spec), overwrite=True)
-    for p in affected:
-        if tuple(p) not in present:
-            spec_text = ", ".join(f"`{c}` = {_partition_literal(v)}" for c, v in zip(spec.partitioned_by, p))
-            spark.sql(f"ALTER TABLE {lake.table_name(spec)} DROP IF EXISTS PARTITION ({spec_text})")
+    emptied = [p for p in affected if tuple(p) not in present]
+    if emptied:
+        specs = ", ".join("PARTITION (" + ", ".join(f"`{c}` = {_partition_literal(v)}"
+                                                     for c, v in zip(spec.partitioned_by, p)) + ")" for p in emptied)
+        spark.sql(f"ALTER TABLE {lake.table_name(spec)} DROP IF EXISTS {specs}")
     result = WriteResult(**{k: int(observed[k] or 0) for k in (counts or {})})
     record(lake, spec, operation, result)
     return result
@@ -214,16 +217,20 @@ def merge_rows(lake: Lake, spec: TableSpec, source: DataFrame, keys: list[str],
     receive inserted rows.
     """
     target = lake.table(spec)
-    conflicts = find_multiple_matches(target, source, keys)
-    if not conflicts.isEmpty():
-        example = conflicts.first()
+    # One pass finds both the partitions holding matched rows and any target row matched twice:
+    # source keys are counted first, then joined to the target's keys and partition values.
+    complete_key = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    key_counts = source.filter(complete_key).groupBy(*keys).agg(F.count(F.lit(1)).alias("_sources"))
+    matched = target.select(*keys, *spec.partitioned_by).join(key_counts, keys)
+    per_partition = matched.groupBy(*spec.partitioned_by).agg(F.max("_sources").alias("_most")).collect()
+    if any(r["_most"] > 1 for r in per_partition):
+        example = find_multiple_matches(target, source, keys).first()
         raise MergeConflict(f"merge into {spec.layer}.{spec.name}: key {example.asDict()} "
                             "matches two or more source rows")
+    touched = {tuple(r[c] for c in spec.partitioned_by) for r in per_partition}
     plan = merge(target, source, keys, set_on_match, insert_values)
     inserts = complete(spec, plan.inserts)
-    src_keys = source.select(*keys)
-    touched = target.join(src_keys, key_condition(target, src_keys, keys), "left_semi")
-    affected = sorted(set(distinct_partitions(spec, touched)) | set(distinct_partitions(spec, inserts)))
+    affected = sorted(touched | set(distinct_partitions(spec, inserts)))
     if not affected:
         result = WriteResult()
         record(lake, spec, "MERGE", result)

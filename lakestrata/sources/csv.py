@@ -50,8 +50,15 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 
 def same_multiset(left: DataFrame, right: DataFrame) -> bool:
-    """Whether two frames hold the same rows the same number of times, nulls equal to nulls."""
-    return left.exceptAll(right).isEmpty() and right.exceptAll(left).isEmpty()
+    """Whether two frames hold the same rows the same number of times, nulls equal to nulls.
+
+    One aggregation: each row counts +1 on the left and -1 on the right, grouped by all columns,
+    and every group must sum to zero. Grouping treats nulls as equal.
+    """
+    cols = left.columns
+    signed = (left.select(*cols, F.lit(1).alias("_side"))
+              .unionByName(right.select(*cols, F.lit(-1).alias("_side"))))
+    return signed.groupBy(*cols).agg(F.sum("_side").alias("_n")).filter(F.col("_n") != 0).isEmpty()
 
 
 def cast_like(df: DataFrame, like: DataFrame) -> DataFrame:
