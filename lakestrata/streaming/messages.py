@@ -218,3 +218,60 @@ MESSAGE_RETENTION_SQL_TEMPLATE = """
 SELECT key, value, topic, "partition", "offset", "timestamp" FROM topic_messages
 WHERE "timestamp" >= TIMESTAMPTZ '{now}' - INTERVAL 168 HOUR
 """
+
+
+# Message layouts of the two lab producers, as they appear in the landed topics.
+KEYED_KEY = "msg-key {n}"
+KEYED_VALUE = "payload {n} at {time}"
+KEYED_TIME = "dd/MM/yyyy HH:mm:ss.SSSSSS"
+UNKEYED_VALUE = "Test message: {n}  sent at {time}"
+UNKEYED_TIME = "yyyy/MM/dd HH:mm:ss:SSS"
+
+
+def _fill(template: str, n: F.Column, time_text: F.Column) -> F.Column:
+    pieces = []
+    rest = template
+    while rest:
+        i = rest.find("{")
+        if i < 0:
+            pieces.append(F.lit(rest))
+            break
+        if i:
+            pieces.append(F.lit(rest[:i]))
+        j = rest.index("}", i)
+        pieces.append(n.cast("string") if rest[i + 1:j] == "n" else time_text)
+        rest = rest[j + 1:]
+    return F.concat(*pieces)
+
+
+def compose_messages(df: DataFrame, number: str, sent_at: str, keyed: bool = True,
+                     key_template: str = KEYED_KEY, value_template: str | None = None,
+                     time_layout: str | None = None) -> DataFrame:
+    """Build topic records from a frame: a numbered key (or none) and a numbered, timed value, as bytes."""
+    value_template = value_template or (KEYED_VALUE if keyed else UNKEYED_VALUE)
+    time_layout = time_layout or (KEYED_TIME if keyed else UNKEYED_TIME)
+    n, when = F.col(number), F.date_format(F.col(sent_at), time_layout)
+    key = F.encode(_fill(key_template, n, when), "UTF-8") if keyed else F.lit(None).cast("binary")
+    return df.select(key.alias("key"), F.encode(_fill(value_template, n, when), "UTF-8").alias("value"))
+
+
+def publish(records: DataFrame, topic: str, out: str | None = None, kafka_servers: str | None = None,
+            options: dict[str, str] | None = None) -> int:
+    """Send records to a topic and return how many were delivered.
+
+    With ``kafka_servers`` the records go to Kafka through Spark's connector; otherwise they are
+    appended to ``out`` as a Parquet topic drop. A failed send fails its task, so the count only
+    covers a completed write.
+    """
+    from pyspark.sql import Observation
+
+    obs = Observation(f"publish_{topic}")
+    counted = records.withColumn("topic", F.lit(topic)).observe(obs, F.count(F.lit(1)).alias("n"))
+    if kafka_servers:
+        writer = counted.write.format("kafka").option("kafka.bootstrap.servers", kafka_servers).option("topic", topic)
+        for k, v in (options or {}).items():
+            writer = writer.option(k, v)
+        writer.save()
+    else:
+        counted.write.mode("append").parquet(out)
+    return int(obs.get["n"])

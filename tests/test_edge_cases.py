@@ -276,3 +276,41 @@ def test_incremental_load_is_safe_to_rerun_after_a_stop(spark):
     assert sales.incremental_copy(lake, source, copy, "dw", "dw_sales", M) == 0
     ids = [r.Id for r in lake.table(copy).collect()]
     assert len(ids) == len(set(ids)) == first
+
+
+def test_consumer_resumes_without_loss_or_repeats_and_new_group_starts_at_earliest(spark):
+    import conftest
+    from lakestrata.streaming.messages import CONSUMED, consume
+    from lakestrata.streaming.sources import file_stream
+
+    folder = conftest.sf("sf0.001")
+    lake = Lake.fresh(spark, "edge_consumer")
+    consume(lake, file_stream(spark, folder, "topic_messages"), "g1")
+    first = lake.table(CONSUMED).count()
+    consume(lake, file_stream(spark, folder, "topic_messages"), "g1")
+    consume(lake, file_stream(spark, folder, "topic_messages"), "g2")
+    keys = lake.table(CONSUMED).select("topic", "partition", "offset")
+    distinct = spark.read.parquet(f"{folder}/topic_messages.parquet").select("topic", "partition", "offset").distinct()
+    assert first == keys.count() == keys.distinct().count() == distinct.count()
+
+
+def test_composed_messages_follow_the_producer_layouts(spark, tmp_path):
+    from lakestrata.streaming.messages import compose_messages, publish
+
+    sent = dt.datetime(2024, 5, 6, 7, 8, 9, 123456)
+    frame = spark.createDataFrame([(n, sent) for n in range(3)], "n bigint, at timestamp")
+    keyed = compose_messages(frame, "n", "at").collect()
+    assert bytes(keyed[1].key) == b"msg-key 1"
+    assert bytes(keyed[1].value) == b"payload 1 at 06/05/2024 07:08:09.123456"
+    plain = compose_messages(frame, "n", "at", keyed=False).collect()
+    assert plain[2].key is None and bytes(plain[2].value) == b"Test message: 2  sent at 2024/05/06 07:08:09:123"
+    assert publish(compose_messages(frame, "n", "at"), "lab.keyed", out=str(tmp_path / "topic")) == 3
+
+
+def test_sql_random_functions(spark):
+    from lakestrata.functions.sql import register_sql_functions
+
+    register_sql_functions(spark)
+    got = spark.sql("SELECT random_between(20, 200, 0.0) a, random_between(20, 200, 0.999999) b, "
+                    "random_between(NULL, 200, 0.5) c, random_pick(array('x', 'y', 'z'), 2, 0.99) d").collect()[0]
+    assert (got.a, got.b, got.c, got.d) == (20, 200, None, "y")
