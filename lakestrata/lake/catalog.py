@@ -143,10 +143,13 @@ def describe_columns(spark: SparkSession, qualified_name: str, spec: TableSpec)
 
 
 def describe_path(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """The same description read from the table's files: types from Parquet, partitions from folders."""
+    """The same description read from the table's files: types from Parquet, partitions from folders.
+
+    Partition columns are found by walking down one ``name=value`` folder per level, so the Spark
+    driver lists a handful of folders however many files the table holds.
+    """
     schema = spark.read.parquet(path).schema
-    data_files = spark.read.parquet(path).inputFiles()
-    partition_names = _partition_names(path, data_files)
+    partition_names = set(partition_folders(spark, path))
     rows = []
     for i, name in enumerate(spec.column_names, start=1):
         f = schema[name]
@@ -156,15 +159,21 @@ def describe_path(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
         rows, "position int, col_name string, data_type string, nullable boolean, is_partition boolean, comment string")
 
 
-def _partition_names(root: str, files: list[str]) -> set[str]:
-    names: set[str] = set()
-    if not files:
-        return names
-    rel = files[0].split(root.rstrip("/").split(":", 1)[-1], 1)[-1]
-    for part in rel.strip("/").split("/")[:-1]:
-        if "=" in part:
-            names.add(part.split("=", 1)[0])
-    return names
+def partition_folders(spark: SparkSession, path: str) -> list[str]:
+    """Partition column names of a folder-partitioned table, outermost first."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    current = jvm.org.apache.hadoop.fs.Path(path)
+    fs = current.getFileSystem(conf)
+    names: list[str] = []
+    while True:
+        child = next((st for st in fs.listStatus(current)
+                      if st.isDirectory() and "=" in st.getPath().getName()
+                      and not st.getPath().getName().startswith(("_", "."))), None)
+        if child is None:
+            return names
+        names.append(child.getPath().getName().split("=", 1)[0])
+        current = child.getPath()
 
 
 def table_detail(spark: SparkSession, lake: Lake, spec: TableSpec) -> DataFrame:

@@ -140,3 +140,27 @@ SELECT device, event_time, temp, hum, flow_id FROM (
   SELECT *, row_number() OVER (PARTITION BY device ORDER BY event_time DESC, received_at DESC, flow_id ASC) AS rn
   FROM v WHERE valid) WHERE rn = 1
 """
+
+
+def hourly_readings(readings: DataFrame) -> DataFrame:
+    """Per device and UTC hour: distinct readings, mean and range of temperature, mean humidity.
+
+    A redelivered message carries the same reading, so readings equal in device, time, temperature
+    and humidity count once.
+    """
+    distinct = readings.filter("valid").select("device", "event_time", "temp", "hum").distinct()
+    return distinct.groupBy("device", F.date_trunc("hour", "event_time").alias("hour")).agg(
+        F.count(F.lit(1)).alias("readings"), F.avg("temp").alias("mean_temp"), F.min("temp").alias("min_temp"),
+        F.max("temp").alias("max_temp"), F.avg("hum").alias("mean_hum"))
+
+
+def device_hourly_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly telemetry per device from the valid parsed payloads."""
+    return hourly_readings(parse_payloads(read_input(spark, folder, "device_payloads")))
+
+
+DEVICE_HOURLY_READINGS_SQL = DEVICE_PARSE_SQL + """
+SELECT device, date_trunc('hour', event_time) AS hour, count(*) AS readings, avg(temp) AS mean_temp,
+       min(temp) AS min_temp, max(temp) AS max_temp, avg(hum) AS mean_hum
+FROM (SELECT DISTINCT device, event_time, temp, hum FROM v WHERE valid) GROUP BY 1, 2
+"""

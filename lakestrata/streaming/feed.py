@@ -80,3 +80,33 @@ KEYWORD_MENTIONS_BY_DAY_SQL = " UNION ALL ".join(
     f"""SELECT CAST(posted_at AS DATE) AS day, '{w}' AS keyword, count(DISTINCT post_id) AS posts
         FROM feed_posts WHERE regexp_matches(lower(text), '(^|[^\\p{{L}}\\p{{N}}_])({w})($|[^\\p{{L}}\\p{{N}}_])')
         GROUP BY 1""" for w in FEED_KEYWORDS)
+
+
+LATE_AFTER_SECONDS = 24 * 3600
+
+
+def delivery_delay(posts: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Per UTC day of posting: posts, mean and greatest delay to receipt, and posts received late.
+
+    Copies of a post are one post; its delay is received_at minus posted_at.
+    """
+    once = posts.dropDuplicates(["post_id"])
+    delay = (F.unix_micros("received_at") - F.unix_micros("posted_at")) / F.lit(1e6)
+    return once.groupBy(F.to_date("posted_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("posts"), F.avg(delay).alias("mean_delay_seconds"),
+        F.max(delay).alias("max_delay_seconds"),
+        F.sum(F.when(delay > late_after_seconds, 1).otherwise(0)).cast("bigint").alias("late_posts"))
+
+
+def feed_delivery_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """How long feed posts took from posting to receipt, per day, and how many arrived a day late."""
+    return delivery_delay(read_input(spark, folder, "feed_posts"))
+
+
+FEED_DELIVERY_DELAY_SQL = """
+WITH p AS (SELECT DISTINCT post_id, posted_at, received_at FROM feed_posts),
+d AS (SELECT CAST(posted_at AS DATE) AS day, (epoch_us(received_at) - epoch_us(posted_at)) / 1e6 AS delay FROM p)
+SELECT day, count(*) AS posts, avg(delay) AS mean_delay_seconds, max(delay) AS max_delay_seconds,
+       count(*) FILTER (WHERE delay > 86400) AS late_posts
+FROM d GROUP BY day
+"""

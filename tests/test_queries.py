@@ -52,6 +52,8 @@ CHECKED = [
     (landing.landing_file_report, landing.LANDING_FILE_REPORT_SQL),
     (roundtrip.tags_csv_roundtrip, roundtrip.TAGS_CSV_ROUNDTRIP_SQL),
     (lake_admin.catalog_report, lake_admin.CATALOG_REPORT_SQL),
+    (devices.device_hourly_readings, devices.DEVICE_HOURLY_READINGS_SQL),
+    (feed.feed_delivery_delay, feed.FEED_DELIVERY_DELAY_SQL),
 ]
 
 FOLDERS = ["sf0.001", "odd"]
