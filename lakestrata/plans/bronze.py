@@ -231,7 +231,7 @@ LEFT JOIN r ON b.batch_id = r.batch_id
 """
 
 
-# Reference SQL with the job's clock as a parameter; fill in with str.format(load_time=…, merge_time=…),
+# The same result in plain SQL, with the job's clock as a parameter; fill in with str.format(load_time=…, merge_time=…),
 # times written as 'YYYY-MM-DD HH:MM:SS.ffffff' in UTC.
 _STAMPED = """userId, movieId, {value}, timestamp_event, TIMESTAMPTZ '{load_time}' AS created_datetime,
        year(TIMESTAMPTZ '{load_time}')::INTEGER AS created_date_year,

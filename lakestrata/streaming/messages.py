@@ -213,7 +213,7 @@ def message_retention(spark: SparkSession, folder: str, now: dt.datetime | None
     return lake.table(LANDED).select(*[c for c in LANDED.column_names if c != "landed_month"])
 
 
-# Reference SQL with the clock as a parameter (str.format(now=…)).
+# The same result in plain SQL, with the clock as a parameter (str.format(now=…)).
 MESSAGE_RETENTION_SQL_TEMPLATE = """
 SELECT key, value, topic, "partition", "offset", "timestamp" FROM topic_messages
 WHERE "timestamp" >= TIMESTAMPTZ '{now}' - INTERVAL 168 HOUR

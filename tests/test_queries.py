@@ -1,4 +1,4 @@
-"""Every job with reference SQL gives the same rows as that SQL run in DuckDB over the same tables."""
+"""Every job stated in plain SQL gives the same rows as that SQL run in DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -61,7 +61,7 @@ FOLDERS = ["sf0.001", "odd"]
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("job,sql", CHECKED, ids=[j.__name__ for j, _ in CHECKED])
-def test_job_matches_reference_sql(spark, job, sql, folder):
+def test_job_matches_its_sql(spark, job, sql, folder):
     path = sf(folder)
     assert_same_rows(job(spark, path), duck(path, sql))
 
@@ -85,7 +85,7 @@ def test_ratings_load_stamps_every_row(spark):
     assert_same_rows(got, duck(sf("sf0.001"), bronze.RATINGS_CSV_TO_BRONZE_SQL_TEMPLATE.format(load_time=_t(L))))
 
 
-def test_staged_upsert_matches_reference_sql(spark):
+def test_staged_upsert_matches_its_sql(spark):
     got = bronze.staged_tag_upsert(spark, sf("sf0.001"), load_time=L, merge_time=M)
     want = duck(sf("sf0.001"), bronze.STAGED_TAG_UPSERT_SQL_TEMPLATE.format(load_time=_t(L), merge_time=_t(M)))
     assert_same_rows(got, want)
@@ -109,13 +109,13 @@ def test_staged_upsert_fails_on_repeated_staged_keys_and_keeps_table(spark):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_tag_updates_upsert_matches_reference_sql(spark, folder):
+def test_tag_updates_upsert_matches_its_sql(spark, folder):
     got = bronze.tag_updates_upsert(spark, sf(folder), load_time=L, merge_time=M)
     want = duck(sf(folder), bronze.TAG_UPDATES_UPSERT_SQL_TEMPLATE.format(load_time=_t(L), merge_time=_t(M)))
     assert_same_rows(got, want)
 
 
-def test_generate_sales_matches_reference_sql(spark):
+def test_generate_sales_matches_its_sql(spark):
     now = dt.datetime(2024, 6, 1, 8, 0, 0, tzinfo=dt.timezone.utc)
     got = sales.generate_sales(spark, sf("sf0.001"), seed=42, n=999, now=now)
     assert_same_rows(got, duck(sf("sf0.001"), sales.GENERATE_SALES_SQL_TEMPLATE.format(seed=42, n=999, now=_t(now))))
