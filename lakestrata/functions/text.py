@@ -36,8 +36,13 @@ def mentions_any(text: Column, words: list[str] = FEED_KEYWORDS) -> Column:
     return F.coalesce(F.lower(text).rlike(whole_word_pattern(words)), F.lit(False))
 
 
+def occurrence_pattern(words: list[str]) -> str:
+    """Like :func:`whole_word_pattern`, with zero-width edges, so that neighbouring words can
+    share the character between them and every occurrence is found in one scan."""
+    return r"(?<![\p{L}\p{N}_])(" + "|".join(re.escape(w) for w in words) + r")(?![\p{L}\p{N}_])"
+
+
 def mentioned_words(text: Column, words: list[str] = FEED_KEYWORDS) -> Column:
     """The array of ``words`` that lower-cased ``text`` names as whole words, each at most once."""
-    low = F.lower(text)
-    hits = [F.when(low.rlike(whole_word_pattern([w])), F.lit(w)) for w in words]
-    return F.filter(F.array(*hits), lambda x: x.isNotNull())
+    found = F.regexp_extract_all(F.lower(text), F.lit(occurrence_pattern(words)), 1)
+    return F.array_distinct(F.coalesce(found, F.array().cast("array<string>")))

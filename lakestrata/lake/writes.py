@@ -228,8 +228,10 @@ def merge_rows(lake: Lake, spec: TableSpec, source: DataFrame, keys: list[str],
         raise MergeConflict(f"merge into {spec.layer}.{spec.name}: key {example.asDict()} "
                             "matches two or more source rows")
     touched = {tuple(r[c] for c in spec.partitioned_by) for r in per_partition}
-    plan = merge(target, source, keys, set_on_match, insert_values)
-    inserts = complete(spec, plan.inserts)
+    # Unmatched source rows are found once and staged; the rewrite reuses them.
+    inserts_path = lake.scratch(f"{spec.name}_merge_inserts")
+    complete(spec, merge(target, source, keys, set_on_match, insert_values).inserts).write.parquet(inserts_path)
+    inserts = lake.spark.read.parquet(inserts_path)
     affected = sorted(touched | set(distinct_partitions(spec, inserts)))
     if not affected:
         result = WriteResult()
@@ -237,7 +239,7 @@ def merge_rows(lake: Lake, spec: TableSpec, source: DataFrame, keys: list[str],
         return result
     scoped = merge(target.filter(partition_filter(spec, affected)), source, keys, set_on_match, insert_values)
     new_rows = (scoped.updated.withColumn(INSERTED, F.lit(False))
-                .unionByName(complete(spec, scoped.inserts).select(*target.columns)
+                .unionByName(inserts.select(*target.columns)
                              .withColumn(MATCHED, F.lit(False)).withColumn(INSERTED, F.lit(True))))
     return rewrite_partitions(lake, spec, new_rows, affected, "MERGE",
                               {"rows_updated": _count_true(MATCHED), "rows_inserted": _count_true(INSERTED)})

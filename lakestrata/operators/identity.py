@@ -2,8 +2,8 @@
 
 Rows are range-partitioned on the order, sorted within each partition and numbered locally; a
 running sum of the per-partition counts (one small row per partition) gives each partition its
-offset. The numbered frame is checkpointed first, so the numbers are fixed once and survive a
-lost executor.
+offset. The positioned rows are written once to the shared run folder and read back, which fixes
+the numbers and cuts the lineage, so they survive a lost executor.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from lakestrata.workspace import new_run_folder
+
 
 def number_rows(df: DataFrame, order: list[Column], column: str = "row_number", start: int = 1,
                 partitions: int | None = None) -> DataFrame:
@@ -23,9 +25,12 @@ def number_rows(df: DataFrame, order: list[Column], column: str = "row_number",
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    positioned = (ranged.withColumn("_pid", F.spark_partition_id())
-                  .withColumn("_local", F.monotonically_increasing_id())
-                  .checkpoint(eager=True))
+    staged = new_run_folder(spark, "numbering")
+    (ranged.withColumn("_pid", F.spark_partition_id())
+     .withColumn("_local", F.monotonically_increasing_id())
+     .write.parquet(staged))
+    # Read back, the positions are fixed: a retried task or a lost executor cannot renumber rows.
+    positioned = spark.read.parquet(staged)
     counts = positioned.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a running sum over them is tiny and safe to broadcast.
     offsets = counts.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"))
