@@ -89,3 +89,13 @@ SELECT f.file_name, f.kind, f.lines, coalesce(a.data_lines, 0) AS data_lines, co
 FROM (SELECT file_name, any_value(kind) AS kind, count(*) AS lines FROM l GROUP BY file_name) f
 LEFT JOIN agg a ON f.file_name = a.file_name
 """
+
+
+def ingest_drop_folder(lake: Lake, drop_folder: str, load_time: dt.datetime | None = None,
+                       name_glob: str = "*.csv") -> DataFrame:
+    """Ingest the CSV files dropped in a folder on any file system Spark reads (HDFS, object
+    storage, SFTP through a Hadoop file system): lines are numbered per file, then parsed, loaded
+    and quarantined as by :func:`ingest_drop`."""
+    from lakestrata.sources.landing import read_drop_lines
+
+    return ingest_drop(lake, read_drop_lines(lake.spark, drop_folder, name_glob), load_time or utc_now())

@@ -14,6 +14,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from lakestrata.workspace import new_run_folder
 
 # Schemas of the landing files, chosen by exact base name; columns bind by position.
 LANDING_SCHEMAS = {
@@ -112,3 +115,27 @@ def file_report(lines: DataFrame) -> DataFrame:
     return per_file.select("file_name", "kind", F.col("lines").cast("bigint"),
                            F.col("data_lines").cast("bigint"), F.col("valid_lines").cast("bigint"),
                            (F.col("data_lines") - F.col("valid_lines")).cast("bigint").alias("invalid_lines"))
+
+
+def read_drop_lines(spark, folder: str, name_glob: str = "*.csv") -> DataFrame:
+    """Raw lines of the files dropped in ``folder``: file name, 1-based line number, text.
+
+    Lines end at line feeds only, so a carriage return stays for the parser to drop. Files are
+    split across tasks as usual: lines are numbered within each split, whose size is bounded, and
+    each split's offset is the running count of lines in the file's earlier splits, taken over one
+    row per split.
+    """
+    text = (spark.read.option("lineSep", "\n").option("pathGlobFilter", name_glob).text(folder)
+            .select(F.col("_metadata.file_path").alias("file_name"),
+                    F.col("_metadata.file_block_start").alias("_block"), F.col("value").alias("line"),
+                    F.monotonically_increasing_id().alias("_seq")))
+    # Numbered once and written, the line numbers are fixed however tasks are retried.
+    path = new_run_folder(spark, "drop_lines")
+    within = Window.partitionBy("file_name", "_block").orderBy("_seq")
+    text.withColumn("_local", F.row_number().over(within)).drop("_seq").write.parquet(path)
+    numbered = spark.read.parquet(path)
+    blocks = numbered.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("file_name", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    return numbered.join(offsets, ["file_name", "_block"]).select(
+        "file_name", (F.col("_offset") + F.col("_local")).cast("bigint").alias("line_no"), "line")

@@ -314,3 +314,27 @@ def test_sql_random_functions(spark):
     got = spark.sql("SELECT random_between(20, 200, 0.0) a, random_between(20, 200, 0.999999) b, "
                     "random_between(NULL, 200, 0.5) c, random_pick(array('x', 'y', 'z'), 2, 0.99) d").collect()[0]
     assert (got.a, got.b, got.c, got.d) == (20, 200, None, "y")
+
+
+def test_drop_lines_are_numbered_across_splits(spark, tmp_path):
+    from lakestrata.sources.landing import read_drop_lines
+    from lakestrata.workspace import session_conf
+
+    drop = tmp_path / "drop"
+    drop.mkdir()
+    # Made-up landing files: one large enough to be split, one with carriage returns, one header only.
+    big = ["userId,movieId,tag,timestamp"] + [f"{i},{i % 7},tag {i},{1_500_000_000 + i}" for i in range(3000)]
+    (drop / "tags.csv").write_text("\n".join(big) + "\n")
+    (drop / "ratings.csv").write_text("userId,movieId,rating,timestamp\r\n1,2,3.5,10\r\n\r\n2,3,4.0,11\r\n")
+    (drop / "movies.csv").write_text("movieId,title\n")
+    with session_conf(spark, {"spark.sql.files.maxPartitionBytes": "8192", "spark.sql.files.openCostInBytes": "0"}):
+        lines = read_drop_lines(spark, str(drop))
+        got = {(r.file_name.rsplit("/", 1)[-1], r.line_no): r.line for r in lines.collect()}
+        splits = spark.read.text(str(drop / "tags.csv")).rdd.getNumPartitions()
+    assert splits > 1
+    assert [got[("tags.csv", i + 1)] for i in range(len(big))] == big
+    assert got[("ratings.csv", 2)] == "1,2,3.5,10\r" and got[("ratings.csv", 3)] == "\r"
+    assert got[("movies.csv", 1)] == "movieId,title"
+    parsed = {(r.file_name.rsplit("/", 1)[-1], r.line_no): r for r in parse_landing_lines(lines).collect()}
+    assert parsed[("ratings.csv", 4)].rating == 4.0 and ("ratings.csv", 3) not in parsed
+    assert sum(1 for k in parsed if k[0] == "tags.csv") == 3000
