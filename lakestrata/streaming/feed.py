@@ -91,9 +91,11 @@ def delivery_delay(posts: DataFrame, late_after_seconds: int = LATE_AFTER_SECOND
     Copies of a post are one post; its delay is received_at minus posted_at.
     """
     once = posts.dropDuplicates(["post_id"])
-    delay = (F.unix_micros("received_at") - F.unix_micros("posted_at")) / F.lit(1e6)
+    micros = F.unix_micros("received_at") - F.unix_micros("posted_at")
+    delay = micros / F.lit(1e6)
+    # The mean of exact microseconds, divided once, is the same whatever order rows are added in.
     return once.groupBy(F.to_date("posted_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("posts"), F.avg(delay).alias("mean_delay_seconds"),
+        F.count(F.lit(1)).alias("posts"), (F.avg(micros) / F.lit(1e6)).alias("mean_delay_seconds"),
         F.max(delay).alias("max_delay_seconds"),
         F.sum(F.when(delay > late_after_seconds, 1).otherwise(0)).cast("bigint").alias("late_posts"))
 
@@ -105,8 +107,9 @@ def feed_delivery_delay(spark: SparkSession, folder: str) -> DataFrame:
 
 FEED_DELIVERY_DELAY_SQL = """
 WITH p AS (SELECT DISTINCT post_id, posted_at, received_at FROM feed_posts),
-d AS (SELECT CAST(posted_at AS DATE) AS day, (epoch_us(received_at) - epoch_us(posted_at)) / 1e6 AS delay FROM p)
-SELECT day, count(*) AS posts, avg(delay) AS mean_delay_seconds, max(delay) AS max_delay_seconds,
+d AS (SELECT CAST(posted_at AS DATE) AS day, epoch_us(received_at) - epoch_us(posted_at) AS micros,
+             (epoch_us(received_at) - epoch_us(posted_at)) / 1e6 AS delay FROM p)
+SELECT day, count(*) AS posts, avg(micros) / 1e6 AS mean_delay_seconds, max(delay) AS max_delay_seconds,
        count(*) FILTER (WHERE delay > 86400) AS late_posts
 FROM d GROUP BY day
 """

@@ -165,12 +165,13 @@ def message_send_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic: records, parsed send times, and the least, greatest and mean delay to the broker."""
     msgs = read_input(spark, folder, "topic_messages").dropDuplicates(RECORD_KEY)
     sent = send_time(utf8_text(F.col("value")))
-    latency = (F.unix_micros("timestamp") - F.unix_micros(sent)) / F.lit(1000.0)
-    rows = msgs.select("topic", latency.alias("latency_ms"))
+    micros = F.unix_micros("timestamp") - F.unix_micros(sent)
+    rows = msgs.select("topic", micros.alias("_us"), (micros / F.lit(1000.0)).alias("latency_ms"))
+    # The mean of exact microseconds, divided once, is the same whatever order rows are added in.
     return rows.groupBy("topic").agg(
         F.count(F.lit(1)).alias("records"), F.count("latency_ms").alias("parsed"),
         F.min("latency_ms").alias("min_latency_ms"), F.max("latency_ms").alias("max_latency_ms"),
-        F.avg("latency_ms").alias("mean_latency_ms"),
+        (F.avg("_us") / F.lit(1000.0)).alias("mean_latency_ms"),
         F.sum(F.when(F.col("latency_ms") < 0, 1).otherwise(0)).cast("bigint").alias("negative"))
 
 
@@ -184,9 +185,10 @@ p AS (SELECT topic, "timestamp",
                THEN try(strptime(tail, '%d/%m/%Y %H:%M:%S.%f'))
              WHEN regexp_full_match(tail, '[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}:[0-9]{3}')
                THEN try(strptime(tail, '%Y/%m/%d %H:%M:%S:%g')) END AS sent FROM t),
-l AS (SELECT topic, (epoch_us("timestamp") - epoch_us(sent)) / 1000.0 AS latency_ms FROM p)
+l AS (SELECT topic, epoch_us("timestamp") - epoch_us(sent) AS us, (epoch_us("timestamp") - epoch_us(sent)) / 1000.0 AS latency_ms
+      FROM p)
 SELECT topic, count(*) AS records, count(latency_ms) AS parsed, min(latency_ms) AS min_latency_ms,
-       max(latency_ms) AS max_latency_ms, avg(latency_ms) AS mean_latency_ms,
+       max(latency_ms) AS max_latency_ms, avg(us) / 1000.0 AS mean_latency_ms,
        count(*) FILTER (WHERE latency_ms < 0) AS negative
 FROM l GROUP BY topic
 """
