@@ -338,3 +338,58 @@ def test_drop_lines_are_numbered_across_splits(spark, tmp_path):
     parsed = {(r.file_name.rsplit("/", 1)[-1], r.line_no): r for r in parse_landing_lines(lines).collect()}
     assert parsed[("ratings.csv", 4)].rating == 4.0 and ("ratings.csv", 3) not in parsed
     assert sum(1 for k in parsed if k[0] == "tags.csv") == 3000
+
+
+def test_insert_of_some_columns_fills_declared_defaults(spark):
+    lake = Lake.fresh(spark, "edge_defaults")
+    lake.create_layers(("dw",))
+    name = lake.create_table(sales.SALES)
+    spark.sql(f"INSERT INTO {name} (Id, Product, Price, DateEvent) VALUES (1, 'Knit Beanie', 20.00, NULL)")
+    spark.sql(f"INSERT INTO {name} (Id, Product, Price, DateEvent, CreatedDate) VALUES (2, 'Tank Top', 30.00, NULL, NULL)")
+    rows = {r.Id: r.CreatedDate for r in lake.table(sales.SALES).collect()}
+    assert rows[1] is not None and rows[2] is None
+
+
+def test_rejected_sales_batch_leaves_the_target_empty(spark):
+    import conftest
+
+    batch = spark.read.parquet(f"{conftest.sf('sf0.001')}/dw_sales.parquet")
+    lake = Lake.fresh(spark, "edge_reject")
+    lake.create_layers(("dw",))
+    lake.create_table(sales.SALES)
+    # The batch sent twice repeats every id, so it must be refused as a whole.
+    report = {r.rule: r for r in sales.write_if_clean(lake, batch.unionByName(batch.limit(5)))}
+    assert report["id_repeated"].violations == 5 and not report["id_repeated"].accepted
+    assert lake.table(sales.SALES).count() == 0
+    clean = {r.rule: r for r in sales.write_if_clean(lake, batch)}
+    assert all(r.accepted for r in clean.values()) and lake.table(sales.SALES).count() == batch.count()
+    again = {r.rule: r for r in sales.write_if_clean(lake, batch.limit(3))}
+    assert again["id_repeated"].violations == 3 and lake.table(sales.SALES).count() == batch.count()
+
+
+def test_existing_table_with_another_spec_is_refused(spark):
+    from lakestrata.lake.catalog import SpecMismatch
+    from lakestrata.lake.spec import BRONZE_RATINGS, TableSpec
+
+    lake = Lake.fresh(spark, "edge_spec")
+    lake.create_layers()
+    lake.create_table(BRONZE_TAGS)
+    lake.create_table(BRONZE_TAGS)
+    impostor = TableSpec("bronze", "tags", BRONZE_RATINGS.columns, BRONZE_RATINGS.partitioned_by)
+    with pytest.raises(SpecMismatch):
+        lake.create_table(impostor)
+
+
+def test_device_landing_restart_neither_loses_nor_repeats(spark, tmp_path):
+    import conftest
+    from lakestrata.streaming.devices import land_payloads
+    from lakestrata.streaming.sources import file_stream
+
+    folder = conftest.sf("sf0.001")
+    out, ckpt = str(tmp_path / "landed"), str(tmp_path / "ckpt")
+    land_payloads(file_stream(spark, folder, "device_payloads"), out, ckpt)
+    land_payloads(file_stream(spark, folder, "device_payloads"), out, ckpt)
+    landed = spark.read.parquet(out)
+    source = spark.read.parquet(f"{folder}/device_payloads.parquet")
+    assert landed.count() == landed.select("flow_id").distinct().count() == source.count()
+    assert landed.select("flow_id", "payload").exceptAll(source.select("flow_id", "payload")).isEmpty()
