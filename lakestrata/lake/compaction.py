@@ -57,8 +57,10 @@ def compact(lake: Lake, spec: TableSpec, target_bytes: int = TARGET_FILE_BYTES,
                                          [*spec.partitioned_by, "_files"])
     scope = lake.table(spec).filter(partition_filter(spec, affected))
     # One row per rewritten partition: a broadcast of the plan is bounded by the partition count.
+    # Rows are dealt round-robin within each input split, so repeated identical rows, however
+    # many, spread evenly over a partition's output files.
     laid = scope.join(F.broadcast(buckets), list(spec.partitioned_by)).withColumn(
-        "_bucket", F.pmod(F.xxhash64(*spec.column_names), F.col("_files")))
+        "_bucket", F.pmod(F.monotonically_increasing_id(), F.col("_files")))
     return rewrite_partitions(lake, spec, laid.drop("_files"), affected, "OPTIMIZE", layout="_bucket",
                               layout_tasks=sum(k for _, k in plan), max_records_per_file=max_records)
 

@@ -25,6 +25,7 @@ from lakestrata.lake.writes import (
 )
 from lakestrata.operators.changes import latest_per_key
 from lakestrata.sources.files import read_input
+from lakestrata.workspace import utc_job
 
 TAG_FILE_COLUMNS = [("userId", "int"), ("movieId", "int"), ("tag", "string"), ("timestamp_event", "int")]
 RATING_FILE_COLUMNS = [("userId", "int"), ("movieId", "int"), ("rating", "float"), ("timestamp_event", "int")]
@@ -67,11 +68,13 @@ def _bronze(spark: SparkSession, folder: str, name: str, spec: TableSpec, column
     return lake.table(spec)
 
 
+@utc_job
 def tags_csv_to_bronze(spark: SparkSession, folder: str, load_time: dt.datetime | None = None) -> DataFrame:
     """Load a landed tags file into bronze tags, partitioned by load year and month."""
     return _bronze(spark, folder, "tags_csv_to_bronze", BRONZE_TAGS, TAG_FILE_COLUMNS, load_time)
 
 
+@utc_job
 def ratings_csv_to_bronze(spark: SparkSession, folder: str, load_time: dt.datetime | None = None) -> DataFrame:
     """Load a landed ratings file into bronze ratings, partitioned by load year and month."""
     return _bronze(spark, folder, "ratings_csv_to_bronze", BRONZE_RATINGS, RATING_FILE_COLUMNS, load_time)
@@ -109,12 +112,14 @@ def _staged_lake(spark: SparkSession, folder: str, name: str, load_time, merge_t
     return lake
 
 
+@utc_job
 def staged_tag_upsert(spark: SparkSession, folder: str, load_time: dt.datetime | None = None,
                       merge_time: dt.datetime | None = None) -> DataFrame:
     """Stage users 3 and 4, retag them TERROR, delete user 4, merge back; return bronze tags."""
     return _staged_lake(spark, folder, "staged_tag_upsert", load_time, merge_time).table(BRONZE_TAGS)
 
 
+@utc_job
 def table_history(spark: SparkSession, folder: str, limit: int | None = None) -> DataFrame:
     """The audit history of bronze tags across the staged upsert, newest first."""
     lake = _staged_lake(spark, folder, "table_history", None, None)
@@ -145,6 +150,7 @@ def apply_tag_changes(lake: Lake, updates: DataFrame, merge_time: dt.datetime) -
                                      "timestamp_event": "timestamp_event", "created_datetime": stamp})
 
 
+@utc_job
 def tag_updates_upsert(spark: SparkSession, folder: str, load_time: dt.datetime | None = None,
                        merge_time: dt.datetime | None = None) -> DataFrame:
     """Apply the received tag change batches to bronze tags; the latest change per key wins."""
@@ -155,6 +161,7 @@ def tag_updates_upsert(spark: SparkSession, folder: str, load_time: dt.datetime
     return lake.table(BRONZE_TAGS)
 
 
+@utc_job
 def merge_key_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Merge keys of the tags held by two or more rows, with their row and distinct-movie counts."""
     tags = read_input(spark, folder, "movie_tags")
@@ -203,6 +210,7 @@ def change_batch_report(updates: DataFrame, tags: DataFrame) -> DataFrame:
                       F.coalesce("repeated", zero).cast("bigint").alias("repeated"))
 
 
+@utc_job
 def tag_updates_batch_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per change batch: how many changes, how many hit existing tag keys, how many arrived late."""
     return change_batch_report(read_input(spark, folder, "tag_updates"), read_input(spark, folder, "movie_tags"))

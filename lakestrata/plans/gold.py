@@ -20,6 +20,7 @@ from lakestrata.plans.silver import (
     write_layer_table,
 )
 from lakestrata.sources.files import read_input
+from lakestrata.workspace import utc_job
 
 
 def movie_stats(ratings: DataFrame, tags: DataFrame) -> DataFrame:
@@ -34,6 +35,7 @@ def movie_stats(ratings: DataFrame, tags: DataFrame) -> DataFrame:
                          F.coalesce("tagging_users", F.lit(0)).cast("bigint").alias("tagging_users"))
 
 
+@utc_job
 def gold_movie_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per movie, the number and mean of current ratings and the number of tags; written to gold."""
     stats = movie_stats(silver_ratings(spark, folder), silver_tags(spark, folder))
@@ -50,6 +52,7 @@ FROM ra FULL OUTER JOIN ta ON ra.movieId = ta.movieId
 """
 
 
+@utc_job
 def tag_rating_join(spark: SparkSession, folder: str) -> DataFrame:
     """Per lower-cased tag: how many tagged (user, movie) pairs have a current rating, and its mean."""
     pairs = silver_tags(spark, folder).select("userId", "movieId", F.lower("tag").alias("tag_norm")).distinct()
@@ -67,6 +70,7 @@ GROUP BY p.tag_norm
 """
 
 
+@utc_job
 def movie_tag_cloud(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """The ``k`` tags most users gave each movie, ties by tag in binary order."""
     per_tag = (silver_tags(spark, folder).select("movieId", "userId", F.lower("tag").alias("tag_norm"))
@@ -97,6 +101,7 @@ def user_activity(ratings: DataFrame, tags: DataFrame) -> DataFrame:
                     F.greatest("r_last", "t_last").alias("last_event"))
 
 
+@utc_job
 def user_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per user: movies rated, mean rating, tags given and the span of activity."""
     return user_activity(silver_ratings(spark, folder), silver_tags(spark, folder))
@@ -128,6 +133,7 @@ WHERE movieId IS NOT NULL AND rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0,
 """
 
 
+@utc_job
 def movie_monthly_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Rating events per movie per calendar month, with the month's mean rating."""
     events = rating_events(read_input(spark, folder, "movie_ratings"))
@@ -143,6 +149,7 @@ FROM ({RATING_EVENTS_SQL}) GROUP BY 1, 2
 """
 
 
+@utc_job
 def top_movies_by_year(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` most rated movies of each year, ties by movieId."""
     events = rating_events(read_input(spark, folder, "movie_ratings"))

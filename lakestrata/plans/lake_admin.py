@@ -21,6 +21,7 @@ from lakestrata.plans.bronze import (
     utc_now,
 )
 from lakestrata.sources.files import path_scan, read_input
+from lakestrata.workspace import utc_job
 
 
 def _loaded(spark: SparkSession, folder: str, name: str, specs: tuple[TableSpec, ...],
@@ -33,11 +34,13 @@ def _loaded(spark: SparkSession, folder: str, name: str, specs: tuple[TableSpec,
     return lake
 
 
+@utc_job
 def list_schemas(spark: SparkSession, folder: str) -> DataFrame:
     """The lake's schemas after the tags load: default, bronze, silver and gold, with comment and location."""
     return _loaded(spark, folder, "list_schemas", (BRONZE_TAGS,)).schemas_report()
 
 
+@utc_job
 def list_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The tables of each lake schema after the bronze loads and the staging table exist."""
     lake = _loaded(spark, folder, "list_tables", (BRONZE_TAGS, BRONZE_RATINGS))
@@ -49,6 +52,7 @@ class DescriptionMismatch(Exception):
     """A table's description by name and by path disagree."""
 
 
+@utc_job
 def describe_table(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze tags' columns, types, nullability and partitioning, checked to agree by name and by path."""
     lake = _loaded(spark, folder, "describe_table", (BRONZE_TAGS,))
@@ -60,6 +64,7 @@ def describe_table(spark: SparkSession, folder: str) -> DataFrame:
     return by_name
 
 
+@utc_job
 def table_detail_report(spark: SparkSession, folder: str) -> DataFrame:
     """Format, partition columns, files, bytes and rows of bronze ratings after its load."""
     lake = _loaded(spark, folder, "table_detail", (BRONZE_RATINGS,))
@@ -78,6 +83,7 @@ def register_external(lake: Lake, spec: TableSpec, layer: str = "external") -> s
     return name
 
 
+@utc_job
 def external_table_routes(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of bronze tags and ratings read by name, by path and through external tables,
     before and after deleting user 4 from bronze tags."""
@@ -102,6 +108,7 @@ def external_table_routes(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, route string, rows bigint, rows_after_delete bigint")
 
 
+@utc_job
 def compact_table(spark: SparkSession, folder: str, target_bytes: int = TARGET_FILE_BYTES,
                   small_files: int = 100, load_time: dt.datetime | None = None) -> DataFrame:
     """Load ratings as many small files per partition, compact them, and return the table's rows."""
@@ -115,6 +122,7 @@ def compact_table(spark: SparkSession, folder: str, target_bytes: int = TARGET_F
     return lake.table(BRONZE_RATINGS)
 
 
+@utc_job
 def sized_write(spark: SparkSession, folder: str, max_records_per_file: int = 1_000_000, max_files: int = 16,
                 load_time: dt.datetime | None = None) -> DataFrame:
     """Append ratings with bounded records per file, compacting partitions that gather too many files."""
@@ -138,6 +146,7 @@ def catalog_tables_report(dbs: DataFrame, tbls: DataFrame) -> DataFrame:
                                      "owner_type", "tbl_type", "tbl_name", "tbl_owner", "tbl_owner_type")
 
 
+@utc_job
 def catalog_report(spark: SparkSession, folder: str) -> DataFrame:
     """The metastore's tables joined to their schemas, as a catalog report."""
     return catalog_tables_report(read_input(spark, folder, "catalog_dbs"), read_input(spark, folder, "catalog_tbls"))

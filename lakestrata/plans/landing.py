@@ -12,6 +12,7 @@ from lakestrata.lake.spec import BRONZE_RATINGS, BRONZE_TAGS
 from lakestrata.plans.bronze import load_to_bronze, utc_now
 from lakestrata.sources.files import read_input
 from lakestrata.sources.landing import LANDING_SCHEMAS, file_report, parse_landing_lines
+from lakestrata.workspace import utc_job
 
 RESULT_COLUMNS = ["file_name", "line_no", "kind", "valid", "userId", "movieId", "tag", "rating", "timestamp_event"]
 SPECS = {"tags": BRONZE_TAGS, "ratings": BRONZE_RATINGS}
@@ -35,12 +36,14 @@ def ingest_drop(lake: Lake, lines: DataFrame, load_time: dt.datetime) -> DataFra
     return parsed.select(*RESULT_COLUMNS)
 
 
+@utc_job
 def landing_drop_ingest(spark: SparkSession, folder: str, load_time: dt.datetime | None = None) -> DataFrame:
     """Parse dropped CSV files, pick each file's schema by name, load valid rows, quarantine the rest."""
     lake = Lake.fresh(spark, "landing_drop_ingest")
     return ingest_drop(lake, read_input(spark, folder, "landing_lines"), load_time or utc_now())
 
 
+@utc_job
 def landing_file_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per dropped file: the schema it got and how many of its lines loaded or were quarantined."""
     return file_report(read_input(spark, folder, "landing_lines"))

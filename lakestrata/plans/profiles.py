@@ -13,7 +13,7 @@ from pyspark.sql.window import Window
 from lakestrata.operators import profile
 from lakestrata.operators.categories import encode_categories as encode
 from lakestrata.sources.files import read_input
-from lakestrata.workspace import new_run_folder
+from lakestrata.workspace import new_run_folder, utc_job
 
 RATING_COLUMNS = ["userId", "movieId", "rating", "timestamp_event"]
 TAG_COLUMNS = ["userId", "movieId", "tag", "timestamp_event"]
@@ -21,6 +21,7 @@ TAG_COLUMNS = ["userId", "movieId", "tag", "timestamp_event"]
 RATING_SCALE = [0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0]
 
 
+@utc_job
 def ratings_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Count, mean, sample deviation, minimum and maximum of every ratings column, in one pass."""
     return profile.describe_numeric(read_input(spark, folder, "movie_ratings"), RATING_COLUMNS)
@@ -33,6 +34,7 @@ RATINGS_PROFILE_SQL = " UNION ALL ".join(
     for c in RATING_COLUMNS)
 
 
+@utc_job
 def tags_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Profile of the tags, text included: numeric mean and deviation where tags are numbers."""
     return profile.describe_mixed(read_input(spark, folder, "movie_tags"), TAG_COLUMNS)
@@ -52,6 +54,7 @@ TAGS_PROFILE_SQL = " UNION ALL ".join(
        FROM movie_tags"""])
 
 
+@utc_job
 def rating_time_correlation(spark: SparkSession, folder: str, nulls: str = "skip") -> DataFrame:
     """Pearson correlation and sample covariance of rating with event time over complete pairs."""
     return profile.correlation(read_input(spark, folder, "movie_ratings"), "rating", "timestamp_event", nulls)
@@ -67,11 +70,13 @@ FROM movie_ratings WHERE rating IS NOT NULL AND timestamp_event IS NOT NULL
 """
 
 
+@utc_job
 def rating_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quartiles of each ratings column, as a column summary shows them."""
     return profile.quartiles(read_input(spark, folder, "movie_ratings"), RATING_COLUMNS)
 
 
+@utc_job
 def frame_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each tags column's position, type, row count and non-null count, computed in one pass."""
     return profile.frame_profile(read_input(spark, folder, "movie_tags").select(*TAG_COLUMNS))
@@ -83,6 +88,7 @@ FRAME_PROFILE_SQL = " UNION ALL ".join(
     for i, (c, t) in enumerate(zip(TAG_COLUMNS, ["int", "int", "string", "int"]), start=1))
 
 
+@utc_job
 def narrow_types(spark: SparkSession, folder: str) -> DataFrame:
     """The smallest type holding each ratings column's range; the cast table is written as well."""
     ratings = read_input(spark, folder, "movie_ratings")
@@ -110,6 +116,7 @@ NARROW_TYPES_SQL = " UNION ALL ".join(
     f"FROM movie_ratings" for c in RATING_COLUMNS)
 
 
+@utc_job
 def footprint_report(spark: SparkSession, folder: str) -> DataFrame:
     """Logical bytes of the ratings before and after narrowing, and the percent saved."""
     ratings = read_input(spark, folder, "movie_ratings")
@@ -141,6 +148,7 @@ def ratings_quality_rules() -> list:
     ]
 
 
+@utc_job
 def ratings_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of landed ratings breaking each quality rule; a row may break several."""
     ratings = read_input(spark, folder, "movie_ratings").select(*RATING_COLUMNS)
@@ -165,6 +173,7 @@ UNION ALL SELECT 'repeated_row', coalesce(sum(c - 1), 0)::BIGINT, (SELECT rows F
 """
 
 
+@utc_job
 def encode_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Tags replaced by integer codes; the code-to-tag dictionary is written beside the result."""
     tags = read_input(spark, folder, "movie_tags")
@@ -182,11 +191,13 @@ FROM movie_tags t LEFT JOIN d ON t.tag = d.tag
 """
 
 
+@utc_job
 def preview_limit(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """Any ``n`` rows of the tags, as a notebook preview shows them."""
     return read_input(spark, folder, "movie_tags").select(*TAG_COLUMNS).limit(n)
 
 
+@utc_job
 def first_tags_by_user(spark: SparkSession, folder: str, k: int = 15) -> DataFrame:
     """The first ``k`` tag rows by user, then time, movie and tag, nulls first, numbered from 1.
 

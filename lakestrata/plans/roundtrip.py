@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakestrata.sources.csv import cast_like, read_csv_inferred, read_csv_typed, same_multiset, write_csv
 from lakestrata.sources.files import file_backed_view, read_input
-from lakestrata.workspace import new_run_folder
+from lakestrata.workspace import new_run_folder, utc_job
 
 TAG_COLUMNS = [("userId", "int"), ("movieId", "int"), ("tag", "string"), ("timestamp_event", "int")]
 
@@ -24,6 +24,7 @@ def folder_state(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     return sorted(out)
 
 
+@utc_job
 def csv_parquet_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Write ratings as headed CSV and as Parquet with mode ignore, twice; read both back and via views."""
     ratings = read_input(spark, folder, "movie_ratings")
@@ -46,6 +47,7 @@ def csv_parquet_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
                                        "second_write_changed boolean")
 
 
+@utc_job
 def tags_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Write tags with awkward text as headed CSV and read them back with the declared schema."""
     tags = read_input(spark, folder, "movie_tags").select(*[c for c, _ in TAG_COLUMNS])

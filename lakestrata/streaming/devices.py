@@ -13,7 +13,7 @@ from lakestrata.functions.text import utf8_text
 from lakestrata.lake.catalog import new_folder
 from lakestrata.sources.files import read_input
 from lakestrata.streaming.sources import file_stream, run_available
-from lakestrata.workspace import new_run_folder
+from lakestrata.workspace import new_run_folder, utc_job
 
 PAYLOAD_COLUMNS = ["flow_id", "received_at", "topic", "qos", "duplicate", "payload"]
 # The reading's time: an ISO instant with milliseconds and a Z zone.
@@ -32,6 +32,7 @@ def land_payloads(stream: DataFrame, out: str, checkpoint: str) -> None:
     run_available(writer, checkpoint)
 
 
+@utc_job
 def device_payload_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Land the device messages from a drop stream into a lake table, payloads intact."""
     root = new_run_folder(spark, "device_payload_landing")
@@ -67,6 +68,7 @@ def parse_payloads(df: DataFrame) -> DataFrame:
         *[F.when(valid, F.col(c)).alias(c) for c in ["device", "event_time", "temp", "hum"]])
 
 
+@utc_job
 def device_payload_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Parse payloads into readings; invalid payloads are quarantined with their flow_id and bytes."""
     parsed = parse_payloads(read_input(spark, folder, "device_payloads"))
@@ -101,6 +103,7 @@ SELECT flow_id, valid, CASE WHEN valid THEN device END AS device, CASE WHEN vali
 """
 
 
+@utc_job
 def device_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Messages seen under two or more flow ids: same topic and the same payload bytes."""
     msgs = read_input(spark, folder, "device_payloads")
@@ -130,6 +133,7 @@ def latest_readings(readings: DataFrame) -> DataFrame:
     return best.select("device", "r.event_time", "r.temp", "r.hum", "r.flow_id")
 
 
+@utc_job
 def device_latest_reading(spark: SparkSession, folder: str) -> DataFrame:
     """The latest valid reading of each device."""
     return latest_readings(parse_payloads(read_input(spark, folder, "device_payloads")))
@@ -154,6 +158,7 @@ def hourly_readings(readings: DataFrame) -> DataFrame:
         F.max("temp").alias("max_temp"), F.avg("hum").alias("mean_hum"))
 
 
+@utc_job
 def device_hourly_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly telemetry per device from the valid parsed payloads."""
     return hourly_readings(parse_payloads(read_input(spark, folder, "device_payloads")))

@@ -15,7 +15,7 @@ from lakestrata.functions.text import FEED_KEYWORDS, mentioned_words, mentions_a
 from lakestrata.lake.catalog import new_folder
 from lakestrata.sources.files import read_input
 from lakestrata.streaming.sources import file_stream, run_available
-from lakestrata.workspace import new_run_folder
+from lakestrata.workspace import new_run_folder, utc_job
 
 POST_COLUMNS = ["post_id", "posted_at", "author", "lang", "text", "received_at"]
 POST_SCHEMA = ("post_id bigint, posted_at timestamp, author string, lang string, text string, "
@@ -47,6 +47,7 @@ def read_landed_posts(spark: SparkSession, out: str) -> DataFrame:
     return lines.select(F.from_json("value", POST_SCHEMA, JSON_OPTIONS).alias("p")).select("p.*")
 
 
+@utc_job
 def keyword_feed_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Filter the feed to posts naming a keyword and land them as rolling JSON-lines files."""
     root = new_run_folder(spark, "keyword_feed_landing")
@@ -68,6 +69,7 @@ WHERE regexp_matches(lower(text), '{_keyword_sql_pattern()}')
 """
 
 
+@utc_job
 def keyword_mentions_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day and keyword, the number of distinct posts naming the keyword."""
     posts = read_input(spark, folder, "feed_posts")
@@ -100,6 +102,7 @@ def delivery_delay(posts: DataFrame, late_after_seconds: int = LATE_AFTER_SECOND
         F.sum(F.when(delay > late_after_seconds, 1).otherwise(0)).cast("bigint").alias("late_posts"))
 
 
+@utc_job
 def feed_delivery_delay(spark: SparkSession, folder: str) -> DataFrame:
     """How long feed posts took from posting to receipt, per day, and how many arrived a day late."""
     return delivery_delay(read_input(spark, folder, "feed_posts"))

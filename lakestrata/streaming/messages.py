@@ -20,6 +20,7 @@ from lakestrata.lake.spec import ColumnSpec, TableSpec
 from lakestrata.lake.writes import append, delete_rows
 from lakestrata.sources.files import read_input
 from lakestrata.streaming.sources import file_stream, run_available
+from lakestrata.workspace import utc_job
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
@@ -99,6 +100,7 @@ def consume(lake: Lake, source: DataFrame, group: str) -> None:
     run_available(writer, f"{lake.root}/_checkpoints/consumer-{group}")
 
 
+@utc_job
 def message_consumer(spark: SparkSession, folder: str, group: str = "lab") -> DataFrame:
     """Consume the landed topics as a stream from the earliest record and return the decoded records."""
     lake = Lake.fresh(spark, "message_consumer")
@@ -117,6 +119,7 @@ FROM topic_messages
 """
 
 
+@utc_job
 def topic_offset_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic partition: distinct offsets held, their range, gaps and redelivered copies."""
     msgs = read_input(spark, folder, "topic_messages")
@@ -161,6 +164,7 @@ def send_time(text: F.Column) -> F.Column:
     return (F.when(tail.rlike(_DAY_FIRST), day_first).when(tail.rlike(_YEAR_FIRST), year_first))
 
 
+@utc_job
 def message_send_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic: records, parsed send times, and the least, greatest and mean delay to the broker."""
     msgs = read_input(spark, folder, "topic_messages").dropDuplicates(RECORD_KEY)
@@ -203,6 +207,7 @@ def expire_records(lake: Lake, spec: TableSpec, now: dt.datetime, retention_hour
     delete_rows(lake, spec, F.col("timestamp") < cutoff)
 
 
+@utc_job
 def message_retention(spark: SparkSession, folder: str, now: dt.datetime | None = None,
                       retention_hours: int = RETENTION_HOURS) -> DataFrame:
     """Land the topics' records, delete those older than the retention, and return what is kept."""

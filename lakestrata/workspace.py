@@ -62,3 +62,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def utc_job(job):
+    """Run a job with the session time zone set to UTC, then restore the caller's zone.
+
+    Date parts, day and hour buckets and epoch conversions of the job are then UTC whatever the
+    caller's session says; Spark fixes the zone of each expression when it analyses the plan, so the
+    lazily returned result keeps UTC after the caller's zone is restored.
+    """
+    import functools
+
+    @functools.wraps(job)
+    def run(spark: SparkSession, *args, **kwargs):
+        with session_conf(spark, {"spark.sql.session.timeZone": "UTC"}):
+            return job(spark, *args, **kwargs)
+
+    return run

@@ -393,3 +393,22 @@ def test_device_landing_restart_neither_loses_nor_repeats(spark, tmp_path):
     source = spark.read.parquet(f"{folder}/device_payloads.parquet")
     assert landed.count() == landed.select("flow_id").distinct().count() == source.count()
     assert landed.select("flow_id", "payload").exceptAll(source.select("flow_id", "payload")).isEmpty()
+
+
+def test_jobs_use_utc_whatever_the_session_zone(spark):
+    import conftest
+    from conftest import assert_same_rows, duck
+    from lakestrata.plans import sales as sales_plans
+    from lakestrata.workspace import session_conf
+
+    folder = conftest.sf("sf0.001")
+    late = dt.datetime(2024, 1, 31, 23, 30, tzinfo=dt.timezone.utc)
+    with session_conf(spark, {"spark.sql.session.timeZone": "America/Sao_Paulo"}):
+        loaded = bronze.tags_csv_to_bronze(spark, folder, load_time=late)
+        months = sales_plans.gold_sales_by_product_month(spark, folder)
+        parts = {(r.created_date_year, r.created_date_month, r.created_date_day) for r in loaded.collect()}
+        month_rows = months.collect()
+    assert parts == {(2024, 1, 31)}
+    assert_same_rows(spark.createDataFrame(month_rows, months.schema),
+                     duck(folder, sales_plans.GOLD_SALES_BY_PRODUCT_MONTH_SQL))
+    assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
