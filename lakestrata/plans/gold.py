@@ -165,3 +165,20 @@ WITH c AS (SELECT year(to_timestamp(timestamp_event))::INTEGER AS year, movieId,
 r AS (SELECT *, row_number() OVER (PARTITION BY year ORDER BY ratings DESC, movieId ASC) AS rank FROM c)
 SELECT year, rank::INTEGER AS rank, movieId, ratings FROM r WHERE rank <= 10
 """
+
+
+@utc_job
+def rating_scale_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC year and half-star value: rating events and their share of the year's events."""
+    events = rating_events(read_input(spark, folder, "movie_ratings"))
+    per_value = events.groupBy(F.year("event_time").alias("year"), "rating").agg(F.count(F.lit(1)).alias("ratings"))
+    # One row per year and value: the window over a year's at most ten values is tiny.
+    share = F.col("ratings") / F.sum("ratings").over(Window.partitionBy("year"))
+    return per_value.select(F.col("year").cast("int"), "rating", "ratings", share.alias("share"))
+
+
+RATING_SCALE_DISTRIBUTION_SQL = f"""
+WITH c AS (SELECT year(to_timestamp(timestamp_event))::INTEGER AS year, rating, count(*) AS ratings
+           FROM ({RATING_EVENTS_SQL}) GROUP BY 1, 2)
+SELECT year, rating, ratings, ratings / sum(ratings) OVER (PARTITION BY year) AS share FROM c
+"""

@@ -282,3 +282,17 @@ def publish(records: DataFrame, topic: str, out: str | None = None, kafka_server
     else:
         counted.write.mode("append").parquet(out)
     return int(obs.get["n"])
+
+
+@utc_job
+def topic_hourly_throughput(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic and UTC hour of broker time: records (redelivered copies once) and partitions used."""
+    msgs = read_input(spark, folder, "topic_messages").dropDuplicates(RECORD_KEY)
+    return msgs.groupBy("topic", F.date_trunc("hour", "timestamp").alias("hour")).agg(
+        F.count(F.lit(1)).alias("records"), F.countDistinct("partition").alias("partitions"))
+
+
+TOPIC_HOURLY_THROUGHPUT_SQL = """
+SELECT topic, date_trunc('hour', "timestamp") AS hour, count(*) AS records, count(DISTINCT "partition") AS partitions
+FROM (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM topic_messages) GROUP BY 1, 2
+"""

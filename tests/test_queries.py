@@ -54,6 +54,8 @@ CHECKED = [
     (lake_admin.catalog_report, lake_admin.CATALOG_REPORT_SQL),
     (devices.device_hourly_readings, devices.DEVICE_HOURLY_READINGS_SQL),
     (feed.feed_delivery_delay, feed.FEED_DELIVERY_DELAY_SQL),
+    (gold.rating_scale_distribution, gold.RATING_SCALE_DISTRIBUTION_SQL),
+    (messages.topic_hourly_throughput, messages.TOPIC_HOURLY_THROUGHPUT_SQL),
 ]
 
 FOLDERS = ["sf0.001", "odd"]
