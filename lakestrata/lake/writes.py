@@ -31,8 +31,10 @@ from lakestrata.operators.changes import (
     MATCHED,
     MergeConflict,
     find_multiple_matches,
+    key_condition,
     mark_deletes,
     merge,
+    shape_inserts,
     update_where,
 )
 from lakestrata.workspace import path_exists, session_conf
@@ -217,20 +219,27 @@ def merge_rows(lake: Lake, spec: TableSpec, source: DataFrame, keys: list[str],
     receive inserted rows.
     """
     target = lake.table(spec)
-    # One pass finds both the partitions holding matched rows and any target row matched twice:
-    # source keys are counted first, then joined to the target's keys and partition values.
+    # One pass over the target's keys: source keys are counted first, then joined to the target's
+    # keys and partition values. The matched keys are staged (bounded by the source's matches) and
+    # give the touched partitions, any target row matched twice, and, by an anti join against the
+    # source alone, the rows to insert; the target is not scanned again until the rewrite.
     complete_key = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
     key_counts = source.filter(complete_key).groupBy(*keys).agg(F.count(F.lit(1)).alias("_sources"))
-    matched = target.select(*keys, *spec.partitioned_by).join(key_counts, keys)
+    matched_path = lake.scratch(f"{spec.name}_merge_matches")
+    (target.select(*keys, *spec.partitioned_by).join(key_counts, keys)
+     .groupBy(*keys, *spec.partitioned_by).agg(F.max("_sources").alias("_sources"))
+     .write.parquet(matched_path))
+    matched = lake.spark.read.parquet(matched_path)
     per_partition = matched.groupBy(*spec.partitioned_by).agg(F.max("_sources").alias("_most")).collect()
     if any(r["_most"] > 1 for r in per_partition):
         example = find_multiple_matches(target, source, keys).first()
         raise MergeConflict(f"merge into {spec.layer}.{spec.name}: key {example.asDict()} "
                             "matches two or more source rows")
     touched = {tuple(r[c] for c in spec.partitioned_by) for r in per_partition}
-    # Unmatched source rows are found once and staged; the rewrite reuses them.
+    matched_keys = matched.select(*keys).distinct()
+    unmatched = source.join(matched_keys, key_condition(source, matched_keys, keys), "left_anti")
     inserts_path = lake.scratch(f"{spec.name}_merge_inserts")
-    complete(spec, merge(target, source, keys, set_on_match, insert_values).inserts).write.parquet(inserts_path)
+    complete(spec, shape_inserts(unmatched, insert_values)).write.parquet(inserts_path)
     inserts = lake.spark.read.parquet(inserts_path)
     affected = sorted(touched | set(distinct_partitions(spec, inserts)))
     if not affected:

@@ -83,9 +83,13 @@ def merge(target: DataFrame, source: DataFrame, keys: list[str],
             if c in set_on_match else F.col(c) for c in target.columns]
     updated = joined.select(*cols, hit.alias(MATCHED))
     unmatched = source.join(target.select(*keys), key_condition(source, target.select(*keys), keys), "left_anti")
-    ins = unmatched.select(*[F.col(c).alias(f"{SOURCE_PREFIX}{c}") for c in source.columns])
-    inserts = ins.select(*[_source_col(v).alias(k) for k, v in insert_values.items()])
-    return MergeResult(updated=updated, inserts=inserts)
+    return MergeResult(updated=updated, inserts=shape_inserts(unmatched, insert_values))
+
+
+def shape_inserts(rows: DataFrame, insert_values: dict[str, str | Column]) -> DataFrame:
+    """Unmatched source rows shaped for insertion: each target column from a source column or an expression."""
+    src = rows.select(*[F.col(c).alias(f"{SOURCE_PREFIX}{c}") for c in rows.columns])
+    return src.select(*[_source_col(v).alias(k) for k, v in insert_values.items()])
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
