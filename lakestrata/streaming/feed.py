@@ -38,7 +38,7 @@ def land_posts(posts: DataFrame, out: str, checkpoint: str, redelivery_window: s
     lines = kept.select(F.to_json(F.struct(*POST_COLUMNS), JSON_OPTIONS).alias("value"))
     writer = (lines.writeStream.format("text").option("path", out)
               .option("maxRecordsPerFile", str(records_per_file)))
-    run_available(writer, checkpoint)
+    run_available(writer, checkpoint, spark=posts.sparkSession)
 
 
 def read_landed_posts(spark: SparkSession, out: str) -> DataFrame:

@@ -43,9 +43,24 @@ def kafka_stream(spark: SparkSession, servers: str, topics: list[str], max_offse
     return reader.load().select(*[F.col(c) for c in KAFKA_COLUMNS])
 
 
-def run_available(query_builder, checkpoint: str) -> None:
-    """Run a stream over everything available now, then stop; the checkpoint remembers progress."""
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def run_available(query_builder, checkpoint: str, spark: SparkSession | None = None) -> None:
+    """Run a stream over everything available now, then stop; the checkpoint remembers progress.
+
+    With ``spark`` given, a stateful stream keeps its state in RocksDB on local disk rather than in
+    executor memory. The choice is recorded in the checkpoint at the first run and kept on restart.
+    """
+    import contextlib
+
+    from lakestrata.workspace import session_conf
+
+    state = (session_conf(spark, {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE})
+             if spark is not None else contextlib.nullcontext())
+    with state:
+        q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
+

@@ -244,6 +244,9 @@ def test_record_cap_and_restart_on_one_checkpoint(spark, tmp_path):
     # The stream's closing batch, which only advances the watermark, may leave one empty file.
     assert [n for n in sizes if n] == [5000, 10000, 10000]
     assert read_landed_posts(spark, out).count() == 25_000
+    offsets = os.path.join(ckpt, "offsets")
+    assert any("RocksDBStateStoreProvider" in open(os.path.join(offsets, f)).read() for f in os.listdir(offsets)
+               if not f.startswith("."))
 
 
 def test_landed_files_never_exceed_the_record_cap(spark, tmp_path):
