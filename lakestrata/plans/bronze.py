@@ -61,9 +61,11 @@ def load_to_bronze(lake: Lake, spec: TableSpec, rows: DataFrame, load_time: dt.d
     return append(lake, spec, stamp_load_time(rows, load_time))
 
 
-def _bronze(spark: SparkSession, folder: str, name: str, spec: TableSpec, columns, load_time) -> DataFrame:
-    lake = Lake.fresh(spark, name)
-    rows = bind_by_position(read_input(spark, folder, "movie_tags" if spec is BRONZE_TAGS else "movie_ratings"), columns)
+def _bronze(spark: SparkSession, folder: str, dataset: str, spec: TableSpec,
+            columns: list[tuple[str, str]], load_time: dt.datetime | None) -> DataFrame:
+    """Load one landed dataset into a fresh lake's bronze table and return the table."""
+    lake = Lake.fresh(spark, f"{spec.name}_to_bronze")
+    rows = bind_by_position(read_input(spark, folder, dataset), columns)
     load_to_bronze(lake, spec, rows, load_time or utc_now())
     return lake.table(spec)
 
@@ -71,13 +73,13 @@ def _bronze(spark: SparkSession, folder: str, name: str, spec: TableSpec, column
 @utc_job
 def tags_csv_to_bronze(spark: SparkSession, folder: str, load_time: dt.datetime | None = None) -> DataFrame:
     """Load a landed tags file into bronze tags, partitioned by load year and month."""
-    return _bronze(spark, folder, "tags_csv_to_bronze", BRONZE_TAGS, TAG_FILE_COLUMNS, load_time)
+    return _bronze(spark, folder, "movie_tags", BRONZE_TAGS, TAG_FILE_COLUMNS, load_time)
 
 
 @utc_job
 def ratings_csv_to_bronze(spark: SparkSession, folder: str, load_time: dt.datetime | None = None) -> DataFrame:
     """Load a landed ratings file into bronze ratings, partitioned by load year and month."""
-    return _bronze(spark, folder, "ratings_csv_to_bronze", BRONZE_RATINGS, RATING_FILE_COLUMNS, load_time)
+    return _bronze(spark, folder, "movie_ratings", BRONZE_RATINGS, RATING_FILE_COLUMNS, load_time)
 
 
 # staged upsert ---------------------------------------------------------------------------

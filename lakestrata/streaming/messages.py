@@ -296,3 +296,13 @@ TOPIC_HOURLY_THROUGHPUT_SQL = """
 SELECT topic, date_trunc('hour', "timestamp") AS hour, count(*) AS records, count(DISTINCT "partition") AS partitions
 FROM (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM topic_messages) GROUP BY 1, 2
 """
+
+
+def consume_kafka(lake: Lake, servers: str, topics: list[str], group: str, max_offsets_per_batch: int = 100_000,
+                  options: dict[str, str] | None = None) -> DataFrame:
+    """Run the consumer group ``group`` on Kafka topics from the earliest offset, resuming from the
+    group's checkpoint; security settings pass through ``options`` (``kafka.security.protocol``, …)."""
+    from lakestrata.streaming.sources import kafka_stream
+
+    consume(lake, kafka_stream(lake.spark, servers, topics, max_offsets_per_batch, options), group)
+    return lake.table(CONSUMED)
