@@ -415,3 +415,23 @@ def test_jobs_use_utc_whatever_the_session_zone(spark):
     assert_same_rows(spark.createDataFrame(month_rows, months.schema),
                      duck(folder, sales_plans.GOLD_SALES_BY_PRODUCT_MONTH_SQL))
     assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+
+
+def test_drop_folder_ingest_loads_bronze_and_quarantines_the_rest(spark, tmp_path):
+    from lakestrata.lake.spec import BRONZE_RATINGS
+    from lakestrata.plans.landing import ingest_drop_folder
+
+    drop = tmp_path / "drop"
+    drop.mkdir()
+    # Made-up landing files: good and bad rating lines, and a file whose name has no schema.
+    (drop / "ratings.csv").write_text("userId,movieId,rating,timestamp\n1,10,4.5,100\n2,11,five,101\n3,12,3.0,102\n")
+    (drop / "movies.csv").write_text("movieId,title\n10,Heat\n")
+    lake = Lake.fresh(spark, "edge_drop_ingest")
+    parsed = {(r.file_name.rsplit("/", 1)[-1], r.line_no): r.valid for r in ingest_drop_folder(lake, str(drop), L).collect()}
+    assert parsed == {("ratings.csv", 2): True, ("ratings.csv", 3): False, ("ratings.csv", 4): True,
+                      ("movies.csv", 2): False}
+    assert sorted(r.userId for r in lake.table(BRONZE_RATINGS).collect()) == [1, 3]
+    assert lake.table(BRONZE_TAGS).count() == 0
+    quarantined = spark.read.parquet(f"{lake.root}/_quarantine/landing").collect()
+    assert sorted((r.file_name.rsplit("/", 1)[-1], r.line) for r in quarantined) == [
+        ("movies.csv", "10,Heat"), ("ratings.csv", "2,11,five,101")]
