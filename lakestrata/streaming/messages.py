@@ -36,7 +36,7 @@ CONSUMED = TableSpec(
         ColumnSpec("value_text", "STRING"),
         ColumnSpec("error", "STRING"),
     ),
-    partitioned_by=("topic",),
+    partitioned_by=("topic", "partition"),
     comment="Decoded records of the message topics, one per topic, partition and offset.",
 )
 
@@ -80,7 +80,11 @@ def offset_ranges_filter(ranges: list) -> F.Column:
 
 
 def land_batch(lake: Lake, spec: TableSpec, batch: DataFrame) -> int:
-    """Insert a micro-batch's records whose (topic, partition, offset) the table does not hold yet."""
+    """Insert a micro-batch's records whose (topic, partition, offset) the table does not hold yet.
+
+    The table is partitioned by topic and topic partition, so the check reads only the folders of
+    the batch's own topic partitions, and within them only files whose offset statistics overlap.
+    """
     records = batch.dropDuplicates(RECORD_KEY)
     ranges = records.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
     ranges = ranges.collect()  # one row per topic partition in the batch

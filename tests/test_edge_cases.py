@@ -6,6 +6,8 @@ import datetime as dt
 import os
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lakestrata.functions.text import mentions_any
@@ -435,3 +437,24 @@ def test_drop_folder_ingest_loads_bronze_and_quarantines_the_rest(spark, tmp_pat
     quarantined = spark.read.parquet(f"{lake.root}/_quarantine/landing").collect()
     assert sorted((r.file_name.rsplit("/", 1)[-1], r.line) for r in quarantined) == [
         ("movies.csv", "10,Heat"), ("ratings.csv", "2,11,five,101")]
+
+
+def _csv_line(fields):
+    import csv
+    import io
+
+    buf = io.StringIO()
+    csv.writer(buf, quoting=csv.QUOTE_MINIMAL, lineterminator="").writerow(fields)
+    return buf.getvalue()
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.text(alphabet=st.sampled_from(list('ab ,"çé\t')), max_size=8), min_size=1, max_size=20))
+def test_landing_tag_fields_round_trip(spark, tags):
+    # Made-up tag texts full of commas and quotes, written by Python's csv module.
+    rows = [("drop/tags.csv", 1, "userId,movieId,tag,timestamp")]
+    rows += [("drop/tags.csv", i + 2, _csv_line([str(i), "7", t, "100"])) for i, t in enumerate(tags)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    got = {r.line_no: (r.valid, r.tag) for r in parse_landing_lines(lines).collect()}
+    for i, t in enumerate(tags):
+        assert got[i + 2] == (True, t if t != "" else None)
