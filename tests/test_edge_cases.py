@@ -458,3 +458,20 @@ def test_landing_tag_fields_round_trip(spark, tags):
     got = {r.line_no: (r.valid, r.tag) for r in parse_landing_lines(lines).collect()}
     for i, t in enumerate(tags):
         assert got[i + 2] == (True, t if t != "" else None)
+
+
+def test_second_tag_change_run_keeps_business_columns_of_complete_keys(spark):
+    import conftest
+    from conftest import rows_of
+    from lakestrata.sources.files import read_input
+
+    folder = conftest.sf("sf0.001")
+    lake = Lake.fresh(spark, "edge_twice")
+    rows = bronze.bind_by_position(read_input(spark, folder, "movie_tags"), bronze.TAG_FILE_COLUMNS)
+    bronze.load_to_bronze(lake, BRONZE_TAGS, rows, L)
+    updates = read_input(spark, folder, "tag_updates").filter("userId IS NOT NULL AND timestamp_event IS NOT NULL")
+    business = ["userId", "movieId", "tag", "timestamp_event", "created_datetime"]
+    bronze.apply_tag_changes(lake, updates, M)
+    first = rows_of(lake.table(BRONZE_TAGS).select(*business))
+    bronze.apply_tag_changes(lake, updates, M)
+    assert rows_of(lake.table(BRONZE_TAGS).select(*business)) == first
