@@ -37,7 +37,7 @@ from lakestrata.operators.changes import (
     shape_inserts,
     update_where,
 )
-from lakestrata.workspace import path_exists, session_conf
+from lakestrata.workspace import count_data_files, path_exists, session_conf
 
 HISTORY_SCHEMA = ("table_name string, version bigint, operation string, rows_inserted bigint, "
                   "rows_updated bigint, rows_deleted bigint, ts timestamp")
@@ -147,26 +147,34 @@ def _partition_literal(value) -> str:
 # history ---------------------------------------------------------------------------------
 
 
+def _history_folder(lake: Lake, spec: TableSpec) -> str:
+    return f"{lake.history_path}/{spec.layer}.{spec.name}"
+
+
 def record(lake: Lake, spec: TableSpec, operation: str, result: WriteResult,
            ts: dt.datetime | None = None) -> None:
-    """Append one audit row for a committed write; versions count from 0 per table."""
+    """Append one audit row for a committed write; versions count from 0 per table.
+
+    Each commit adds exactly one file to the table's history folder, so the next version is the
+    number of files already there, read from a listing rather than a scan.
+    """
     spark = lake.spark
-    name = f"{spec.layer}.{spec.name}"
-    version = 0
-    if path_exists(spark, lake.history_path):
-        prev = (spark.read.schema(HISTORY_SCHEMA).parquet(lake.history_path)
-                .filter(F.col("table_name") == name).agg(F.max("version")).collect()[0][0])
-        version = 0 if prev is None else int(prev) + 1
+    folder = _history_folder(lake, spec)
+    version = count_data_files(spark, folder)
     now = ts or dt.datetime.now(dt.timezone.utc)
-    row = [(name, version, operation, result.rows_inserted, result.rows_updated, result.rows_deleted, now)]
-    spark.createDataFrame(row, HISTORY_SCHEMA).coalesce(1).write.mode("append").parquet(lake.history_path)
+    row = [(f"{spec.layer}.{spec.name}", version, operation, result.rows_inserted, result.rows_updated,
+            result.rows_deleted, now)]
+    spark.createDataFrame(row, HISTORY_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
 
 
 def history(lake: Lake, spec: TableSpec, limit: int | None = None) -> DataFrame:
     """Past writes to a table, newest first, optionally the ``limit`` newest."""
-    h = (lake.spark.read.schema(HISTORY_SCHEMA).parquet(lake.history_path)
-         .filter(F.col("table_name") == f"{spec.layer}.{spec.name}")
-         .select("version", "operation", "rows_inserted", "rows_updated", "rows_deleted", "ts")
+    folder = _history_folder(lake, spec)
+    if path_exists(lake.spark, folder):
+        rows = lake.spark.read.schema(HISTORY_SCHEMA).parquet(folder)
+    else:
+        rows = lake.spark.createDataFrame([], HISTORY_SCHEMA)
+    h = (rows.select("version", "operation", "rows_inserted", "rows_updated", "rows_deleted", "ts")
          .orderBy(F.desc("version")))
     return h.limit(limit) if limit is not None else h
 

@@ -79,3 +79,13 @@ def utc_job(job):
             return job(spark, *args, **kwargs)
 
     return run
+
+
+def count_data_files(spark: SparkSession, path: str) -> int:
+    """Data files (``part-*``) directly in a folder; 0 when the folder does not exist."""
+    if not path_exists(spark, path):
+        return 0
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sum(1 for st in fs.listStatus(hpath) if st.isFile() and st.getPath().getName().startswith("part-"))
