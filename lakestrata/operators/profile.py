@@ -40,9 +40,10 @@ def describe_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFra
                  F.stddev_samp(v).alias(f"{c}__stddev"), F.min(v).alias(f"{c}__min_value"),
                  F.max(v).alias(f"{c}__max_value")]
     one = df.agg(*aggs)
-    out = _unpivot(one.select("*"), columns, ["count", "mean", "stddev", "min_value", "max_value"])
-    rows = one.select("rows")
-    return out.crossJoin(rows).select("column_name", "rows", "count", "mean", "stddev", "min_value", "max_value")
+    for c in columns:
+        one = one.withColumn(f"{c}__rows", F.col("rows"))
+    out = _unpivot(one, columns, ["rows", "count", "mean", "stddev", "min_value", "max_value"])
+    return out.select("column_name", "rows", "count", "mean", "stddev", "min_value", "max_value")
 
 
 def describe_mixed(df: DataFrame, columns: list[str] | None = None) -> DataFrame:

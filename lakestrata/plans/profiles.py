@@ -152,11 +152,17 @@ def ratings_quality_rules() -> list:
 def ratings_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of landed ratings breaking each quality rule; a row may break several."""
     ratings = read_input(spark, folder, "movie_ratings").select(*RATING_COLUMNS)
-    counts = profile.rule_counts(ratings, ratings_quality_rules())
-    repeated = profile.repeated_rows(ratings).select(F.lit("repeated_row").alias("rule"),
-                                                     F.col("repeated").alias("violations"))
-    total = counts.select("rows").limit(1)
-    return counts.unionByName(repeated.crossJoin(total))
+    # Identical rows are grouped once with their count (combined map-side); every rule is a function
+    # of a row's values, so all counts come from the grouped rows in one scan and one shuffle.
+    grouped = ratings.groupBy(*RATING_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    rules = ratings_quality_rules()
+    aggs = [F.sum(F.when(F.coalesce(cond, F.lit(False)), F.col("_n")).otherwise(0)).alias(f"r{i}")
+            for i, (_, cond) in enumerate(rules)]
+    one = grouped.agg(F.sum("_n").alias("rows"), F.sum(F.col("_n") - 1).alias("repeated"), *aggs)
+    named = [(name, F.col(f"r{i}")) for i, (name, _) in enumerate(rules)] + [("repeated_row", F.col("repeated"))]
+    structs = [F.struct(F.lit(name).alias("rule"), F.coalesce(v, F.lit(0)).cast("bigint").alias("violations"))
+               for name, v in named]
+    return one.select(F.inline(F.array(*structs)), F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"))
 
 
 RATINGS_QUALITY_REPORT_SQL = """
