@@ -185,31 +185,32 @@ HAVING count(*) > 1
 def change_batch_report(updates: DataFrame, tags: DataFrame) -> DataFrame:
     """Per change batch: changes, distinct keys, keys already tagged, null keys, late and repeated rows.
 
-    A change is late when it was received before the latest receipt of any lower batch. Every
-    figure is an aggregate per batch; the running maximum runs over one row per batch.
+    A change is late when it was received before the latest receipt of any lower batch. Identical
+    rows are grouped with their count (combined map-side) and every figure is an aggregate of that
+    grouping per batch; the running maximum runs over one row per batch.
     """
     complete_key = F.col("userId").isNotNull() & F.col("timestamp_event").isNotNull()
-    per_batch = updates.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("changes"), F.max("received_at").alias("_last_received"),
-        F.sum(F.when(~complete_key, 1).otherwise(0)).alias("null_keys"))
+    grouped = updates.groupBy(*updates.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_batch = grouped.groupBy("batch_id").agg(
+        F.sum("_n").alias("changes"), F.max("received_at").alias("_last_received"),
+        F.sum(F.when(~complete_key, F.col("_n")).otherwise(0)).alias("null_keys"),
+        F.sum(F.col("_n") - 1).alias("repeated"))
     prior = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
     # One row per batch: the window over batches never sees change rows.
     bounds = per_batch.select("batch_id", F.max("_last_received").over(prior).alias("_prior_last"))
-    late = (updates.join(bounds, "batch_id").groupBy("batch_id")
-            .agg(F.sum(F.when(F.col("received_at") < F.col("_prior_last"), 1).otherwise(0)).alias("late")))
-    keys = updates.filter(complete_key).select("batch_id", *MERGE_KEY).distinct()
+    late = (grouped.join(bounds, "batch_id").groupBy("batch_id")
+            .agg(F.sum(F.when(F.col("received_at") < F.col("_prior_last"), F.col("_n")).otherwise(0)).alias("late")))
+    keys = grouped.filter(complete_key).select("batch_id", *MERGE_KEY).distinct()
     tagged = tags.filter(F.col("userId").isNotNull() & F.col("timestamp_event").isNotNull()).select(*MERGE_KEY).distinct()
     key_counts = (keys.join(tagged.withColumn("_tagged", F.lit(1)), MERGE_KEY, "left").groupBy("batch_id")
                   .agg(F.count(F.lit(1)).alias("keys"), F.count("_tagged").alias("existing_keys")))
-    repeated = (updates.groupBy(*updates.columns).agg(F.count(F.lit(1)).alias("_n")).groupBy("batch_id")
-                .agg(F.sum(F.col("_n") - 1).alias("repeated")))
-    out = per_batch.join(late, "batch_id", "left").join(key_counts, "batch_id", "left").join(repeated, "batch_id", "left")
+    out = per_batch.join(late, "batch_id", "left").join(key_counts, "batch_id", "left")
     zero = F.lit(0)
     return out.select("batch_id", F.col("changes").cast("bigint"),
                       F.coalesce("keys", zero).cast("bigint").alias("keys"),
                       F.coalesce("existing_keys", zero).cast("bigint").alias("existing_keys"),
                       F.col("null_keys").cast("bigint"), F.coalesce("late", zero).cast("bigint").alias("late"),
-                      F.coalesce("repeated", zero).cast("bigint").alias("repeated"))
+                      F.col("repeated").cast("bigint"))
 
 
 @utc_job
