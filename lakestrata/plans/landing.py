@@ -11,7 +11,7 @@ from lakestrata.lake.catalog import Lake
 from lakestrata.lake.spec import BRONZE_RATINGS, BRONZE_TAGS
 from lakestrata.plans.bronze import load_to_bronze, utc_now
 from lakestrata.sources.files import read_input
-from lakestrata.sources.landing import LANDING_SCHEMAS, file_report, parse_landing_lines
+from lakestrata.sources.landing import LANDING_SCHEMAS, file_kind, file_report, parse_landing_lines
 from lakestrata.workspace import utc_job
 
 RESULT_COLUMNS = ["file_name", "line_no", "kind", "valid", "userId", "movieId", "tag", "rating", "timestamp_event"]
@@ -30,6 +30,9 @@ def ingest_drop(lake: Lake, lines: DataFrame, load_time: dt.datetime) -> DataFra
     parsed = spark.read.parquet(staged_path)
     (parsed.filter(~F.col("valid")).select("file_name", "line_no", F.col("_raw").alias("line"), "kind")
      .write.mode("append").parquet(f"{lake.root}/_quarantine/landing"))
+    # Files whose name has no schema, one row each, with the data lines left unloaded.
+    (lines.filter(file_kind(F.col("file_name")).isNull()).groupBy("file_name")
+     .agg(F.count(F.lit(1)).alias("lines")).write.mode("append").parquet(f"{lake.root}/_quarantine/unknown_files"))
     for kind, (_, schema) in {v[0]: (k, v[1]) for k, v in LANDING_SCHEMAS.items()}.items():
         rows = parsed.filter(F.col("valid") & (F.col("kind") == kind)).select(*[c for c, _ in schema])
         load_to_bronze(lake, SPECS[kind], rows, load_time)

@@ -437,6 +437,8 @@ def test_drop_folder_ingest_loads_bronze_and_quarantines_the_rest(spark, tmp_pat
     quarantined = spark.read.parquet(f"{lake.root}/_quarantine/landing").collect()
     assert sorted((r.file_name.rsplit("/", 1)[-1], r.line) for r in quarantined) == [
         ("movies.csv", "10,Heat"), ("ratings.csv", "2,11,five,101")]
+    unknown = spark.read.parquet(f"{lake.root}/_quarantine/unknown_files").collect()
+    assert [(r.file_name.rsplit("/", 1)[-1], r.lines) for r in unknown] == [("movies.csv", 2)]
 
 
 def _csv_line(fields):
