@@ -56,5 +56,4 @@ def tags_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv_typed(spark, path, TAG_COLUMNS)
 
 
-# Spark reads an empty field as null whether or not it was quoted, so an empty tag returns as null.
-TAGS_CSV_ROUNDTRIP_SQL = "SELECT userId, movieId, nullif(tag, '') AS tag, timestamp_event FROM movie_tags"
+TAGS_CSV_ROUNDTRIP_SQL = "SELECT userId, movieId, tag, timestamp_event FROM movie_tags"

@@ -1,7 +1,8 @@
 """CSV scans and sinks that survive awkward text: commas, quotes, tabs, newlines and outer blanks.
 
-Writing quotes every field and doubles inner quotes, and keeps leading and trailing blanks (Spark's
-CSV writer trims them unless told not to). Reading binds the declared schema by position and, for
+Writing quotes the fields that need it, doubles inner quotes, writes an empty string as ``""`` and
+a null as an empty field, and keeps leading and trailing blanks (Spark's CSV writer trims them unless
+told not to). Reading takes only an unquoted empty field as null, so empty strings come back empty. Reading binds the declared schema by position and, for
 text that may hold line breaks, parses records across lines; such files are read one task per
 file, so write them as many files of moderate size.
 """
@@ -15,14 +16,19 @@ WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "quoteAll": "true",
+    "quoteAll": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "lineSep": "\n",
 }
 
+# Spark compares every parsed field with the null marker; a marker no text holds leaves only the
+# unquoted empty field, which the parser itself reports as null, to read as null.
+NULL_MARKER = "\u0000lakestrata:null\u0000"
+
 READ_OPTIONS = {
     "header": "true",
+    "nullValue": NULL_MARKER,
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
