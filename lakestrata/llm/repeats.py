@@ -53,14 +53,19 @@ class Chunk:
     def hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self.sums[end] - self.sums[start]) * self.back[start])
 
-    def samples(self, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Sampled positions and the hashes of their strings, in order of ``hash % parts``, and each part's first."""
-        inside = np.arange(len(self.data)) - self.bounds[self.doc]
-        cover = np.isin(np.arange(PERIOD), COVER)
-        at = np.flatnonzero(cover[inside % PERIOD] & (inside + SHORT <= np.diff(self.bounds)[self.doc]))
+    def samples(self, parts: int, low: int = 0, high: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Sampled positions and the hashes of their strings, by part (``hash % parts``), and each part's first.
+
+        Only parts from ``low`` to ``high`` have any.
+        """
+        at = np.concatenate([np.zeros(0, np.int64)] + [np.arange(a + c, b - SHORT + 1, PERIOD) for a, b in zip(
+            self.bounds[:-1].tolist(), self.bounds[1:].tolist()) for c in COVER])
         names = self.hash(at, at + SHORT)
-        part = (names % np.uint64(parts)).astype(np.int32)
-        order = np.argsort(part, kind="stable")
+        part = (names % np.uint64(parts)).astype(np.int64)
+        if high is not None:
+            mine = np.flatnonzero((part >= low) & (part < high))
+            at, names, part = at[mine], names[mine], part[mine]
+        order = np.argsort(part.astype(np.uint16) if parts <= 65536 else part, kind="stable")
         return at[order], names[order], np.searchsorted(part[order], np.arange(parts + 1))
 
     def around(self, at: np.ndarray) -> np.ndarray:
@@ -119,7 +124,7 @@ def _codes(rows: list[dict], sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.uint8)] + [np.frombuffer(pa.decompress(out[s], int(n), "zstd"), np.uint8) for s, n in enumerate(sizes) if n])
 
 
-def remove_repeats(docs: DataFrame, blocks: int = 8) -> DataFrame:
+def remove_repeats(docs: DataFrame, blocks: int = 4) -> DataFrame:
     """``doc_id, kept, n_bytes, n_removed, n_spans``: each text's bytes without those an earlier document repeats.
 
     Texts count as UTF-8, null as empty. A document is earlier if its id is smaller; a null id comes after all others.
@@ -148,7 +153,7 @@ def remove_repeats(docs: DataFrame, blocks: int = 8) -> DataFrame:
             for batch in batches:
                 for row in batch.to_pylist():
                     chunk = Chunk(row)
-                    at, names, first = chunk.samples(blocks * slots)
+                    at, names, first = chunk.samples(blocks * slots, block * slots, (block + 1) * slots)
                     for s in range(block * slots, (block + 1) * slots):
                         mine = slice(first[s], first[s + 1])
                         if first[s] < first[s + 1]:
