@@ -26,7 +26,7 @@ from lakestrata.llm.staging import read_table, shuffle_partitions, staged
 from lakestrata.llm.textops import mix, slices, word_hashes
 
 CLASSES, MEMBERS, PLACES, BATCH, PARTS = 32, 32, 1024, 1 << 15, 16
-BUCKETS = CLASSES * MEMBERS
+BUCKETS, LIMIT = CLASSES * MEMBERS, 12.0
 START, END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 
 
@@ -63,8 +63,7 @@ class MaxEnt:
                          for i, x in enumerate((one, two + np.uint64(1), one * np.uint64(3) + two))])
 
     def _softmax(self, logits: np.ndarray) -> np.ndarray:
-        logits -= logits.max(axis=1, keepdims=True)
-        np.exp(logits, out=logits)
+        np.exp(logits, out=logits)  # weights are bounded, so this can't overflow
         logits /= logits.sum(axis=1, keepdims=True)
         return logits
 
@@ -95,11 +94,13 @@ class MaxEnt:
             p[i, t // MEMBERS] -= 1
             q[i, t % MEMBERS] -= 1
             for weights, squares, place, gradient in [(self.of_class, seen[0], x, p) for x in f] + [(self.of_member, seen[1], rows, q)]:
-                order = np.argsort(place, kind="stable")
-                names, first = np.unique(place[order], return_index=True)
+                order = np.argsort(place.astype(np.uint16), kind="stable")  # 16-bit keys sort in linear time
+                ordered = place[order]
+                first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+                names = ordered[first]
                 total = np.add.reduceat(gradient[order], first, axis=0)
                 squares[names] += (total ** 2).mean(axis=1)
-                weights[names] -= rate * total / np.sqrt(squares[names] + 1)[:, None]
+                weights[names] = np.clip(weights[names] - rate * total / np.sqrt(squares[names] + 1)[:, None], -LIMIT, LIMIT)
 
 
 def _count_words(docs: DataFrame) -> DataFrame:
