@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestrata.lake.spec import LAYER_COMMENTS, TableSpec
+from lakestrata.lake.spec import DIGEST, LAYER_COMMENTS, TableSpec
 from lakestrata.workspace import new_run_folder, run_tag
 
 LAYERS = ("bronze", "silver", "gold")
@@ -84,6 +84,9 @@ class Lake:
         want = [(n, _sql_type(spec.column(n).type), n in spec.partitioned_by) for n in spec.table_order]
         if have != want:
             raise SpecMismatch(f"{spec.layer}.{spec.name} exists as {have}, spec says {want}")
+        kept = {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.table_name(spec)}").collect()}
+        if kept.get(DIGEST, spec.digest) != spec.digest:
+            raise SpecMismatch(f"{spec.layer}.{spec.name} exists with other rules, defaults or comments than its spec")
 
     def table(self, spec: TableSpec) -> DataFrame:
         """The table in the spec's column order."""

@@ -8,6 +8,7 @@ a violating row fails its task, the job aborts, and the table is left as it was.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,10 @@ class ColumnSpec:
     default: str | None = None  # "CURRENT_TIMESTAMP" or a Spark SQL literal, used when omitted
 
 
+#: The table property that keeps the spec's digest.
+DIGEST = "lakestrata.spec"
+
+
 @dataclass(frozen=True)
 class TableSpec:
     layer: str
@@ -50,6 +55,11 @@ class TableSpec:
                 return c
         raise KeyError(name)
 
+    @property
+    def digest(self) -> str:
+        """Stands for the whole spec: types, nullability, defaults, rules, comments, partitions and properties."""
+        return hashlib.sha256(repr(self).encode()).hexdigest()
+
     def ddl(self, qualified_name: str) -> str:
         cols = []
         for c in self.columns:
@@ -66,7 +76,7 @@ class TableSpec:
             out += " PARTITIONED BY (" + ", ".join(f"`{p}`" for p in self.partitioned_by) + ")"
         if self.comment:
             out += f" COMMENT '{_sql_text(self.comment)}'"
-        props = dict(self.properties)
+        props = self.properties | {DIGEST: self.digest}
         if props:
             out += " TBLPROPERTIES (" + ", ".join(
                 f"'{_sql_text(k)}' = '{_sql_text(v)}'" for k, v in props.items()) + ")"
@@ -96,10 +106,10 @@ LOAD_PARTITIONS = ("created_date_year", "created_date_month")
 BRONZE_TAGS = TableSpec(
     layer="bronze",
     name="tags",
-    columns=_lake_columns(ColumnSpec("tag", "STRING", comment="Movie genre.")),
+    columns=_lake_columns(ColumnSpec("tag", "STRING", comment="Free text a user gave to a movie.")),
     partitioned_by=LOAD_PARTITIONS,
-    comment="Table to store the genre for each movie.",
-    properties={"description": "Table to store the genre for each movie."},
+    comment="Tags as loaded, one row per line of a tags file.",
+    properties={"description": "Tags as loaded, one row per line of a tags file."},
 )
 
 BRONZE_TAGS_STAGING = TableSpec(
@@ -116,8 +126,8 @@ BRONZE_RATINGS = TableSpec(
     name="ratings",
     columns=_lake_columns(ColumnSpec("rating", "FLOAT", comment="Rating on a half-star scale.")),
     partitioned_by=LOAD_PARTITIONS,
-    comment="Movies classification ratings into a time series.",
-    properties={"description": "Movies classification ratings into a time series."},
+    comment="Ratings as loaded, one row per line of a ratings file.",
+    properties={"description": "Ratings as loaded, one row per line of a ratings file."},
 )
 
 # Column comments of the lake's layers, given when the schemas are created.

@@ -72,14 +72,18 @@ def table_detail_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def register_external(lake: Lake, spec: TableSpec, layer: str = "external") -> str:
-    """Register a second, external catalog table over a lake table's files, if absent, and
-    discover its partitions. The external table is only read; changes go through the lake table."""
+    """Register a second, external route to a lake table's files, if absent, and discover its partitions.
+
+    Readers get a view, which refuses writes; changes go through the lake table. The external table
+    behind the view has the name's suffix ``_files``.
+    """
     lake.create_layers((layer,))
     name = lake.table_name(layer, spec.name)
-    external = TableSpec(layer, spec.name, spec.columns, spec.partitioned_by, spec.comment)
-    ddl = external.ddl(name) + f" LOCATION '{lake.table_path(spec)}'"
-    lake.spark.sql(ddl)
-    lake.spark.catalog.recoverPartitions(name)
+    files = lake.table_name(layer, f"{spec.name}_files")
+    external = TableSpec(layer, f"{spec.name}_files", spec.columns, spec.partitioned_by, spec.comment)
+    lake.spark.sql(external.ddl(files) + f" LOCATION '{lake.table_path(spec)}'")
+    lake.spark.catalog.recoverPartitions(files)
+    lake.spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS SELECT * FROM {files}")
     return name
 
 
@@ -94,8 +98,9 @@ def external_table_routes(spark: SparkSession, folder: str) -> DataFrame:
     def counts() -> dict[tuple[str, str], int]:
         out = {}
         for k, s in specs.items():
-            spark.sql(f"REFRESH TABLE {externals[k]}")
-            spark.catalog.recoverPartitions(externals[k])
+            files = lake.table_name("external", f"{s.name}_files")
+            spark.sql(f"REFRESH TABLE {files}")
+            spark.catalog.recoverPartitions(files)
             out[(k, "name")] = spark.table(lake.table_name(s)).count()
             out[(k, "path")] = path_scan(spark, lake.table_path(s)).count()
             out[(k, "external")] = spark.table(externals[k]).count()

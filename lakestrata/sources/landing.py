@@ -27,10 +27,12 @@ LANDING_SCHEMAS = {
 OUTPUT_COLUMNS = [("userId", "int"), ("movieId", "int"), ("tag", "string"), ("rating", "float"),
                   ("timestamp_event", "int")]
 
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
+# Possessive repeats never back up, so a field of any length is matched without deep recursion.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 # A whole line of well-formed fields: each quoted throughout, or free of quotes and commas.
-LINE_GRAMMAR = "^" + _FIELD + "(?:," + _FIELD + ")*\\z"
-FIELD_TOKEN = r'(?:^|,)("(?:[^"]|"")*"|[^,"]*)'
+# A comma is put before the line, so that every field, the first included, starts with one.
+LINE_GRAMMAR = "^(?:," + _FIELD + ")++\\z"
+FIELD_TOKEN = ",(" + _FIELD + ")"
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
@@ -41,6 +43,7 @@ def base_name(path: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The line's fields, unquoted, with empty fields as null; null when the line is malformed."""
+    line = F.concat(F.lit(","), line)
     tokens = F.regexp_extract_all(line, F.lit(FIELD_TOKEN), 1)
     unquoted = F.transform(tokens, lambda t: F.when(
         t.startswith('"'), F.substring(t, F.lit(2), F.length(t) - 2)).otherwise(t))

@@ -38,7 +38,8 @@ def device_payload_landing(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_folder(spark, "device_payload_landing")
     out = f"{root}/device_payloads"
     land_payloads(file_stream(spark, folder, "device_payloads"), out, new_folder(f"{root}/_checkpoints/devices"))
-    return spark.read.parquet(out).select(*PAYLOAD_COLUMNS, "received_date")
+    schema = read_input(spark, folder, "device_payloads").select(*PAYLOAD_COLUMNS, F.lit(None).cast("date").alias("received_date")).schema
+    return spark.read.schema(schema).parquet(out)
 
 
 DEVICE_PAYLOAD_LANDING_SQL = """
@@ -53,13 +54,18 @@ def _json_type(doc: Column, path: str) -> Column:
 
 def parse_payloads(df: DataFrame) -> DataFrame:
     """Typed readings: device, event_time, temp and hum, with ``valid`` false for unusable payloads."""
-    doc = F.try_parse_json(utf8_text(F.col("payload")))
+    text = utf8_text(F.col("payload"))
+    # Within brackets, text after the object is an error and a second object a second element.
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    doc = F.when(F.variant_get(whole, "$[1]", "variant").isNull(), F.variant_get(whole, "$[0]", "variant"))
     is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT<"), F.lit(False))
     device = F.when(_json_type(doc, "$.device") == "STRING", F.variant_get(doc, "$.device", "string"))
     ts_text = F.when(_json_type(doc, "$.ts") == "STRING", F.variant_get(doc, "$.ts", "string"))
     event_time = F.when(ts_text.rlike(TS_TEXT), F.try_to_timestamp(ts_text, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSX")))
     temp = F.when(_json_type(doc, "$.temp").rlike(NUMBER_TYPES), F.variant_get(doc, "$.temp", "double"))
-    hum = F.when(_json_type(doc, "$.hum").rlike(INTEGER_TYPES), F.try_variant_get(doc, "$.hum", "int"))
+    # The variant type drops trailing zeros, so only the number's own text tells 45 from 45.0.
+    is_integer = _json_type(doc, "$.hum").rlike(INTEGER_TYPES) & F.get_json_object(text, "$.hum").rlike(r"^-?[0-9]+\z")
+    hum = F.when(is_integer, F.try_variant_get(doc, "$.hum", "int"))
     parsed = df.select("flow_id", "payload", "received_at", is_object.alias("_obj"), device.alias("device"),
                        event_time.alias("event_time"), temp.alias("temp"), hum.alias("hum"))
     valid = F.col("_obj") & F.col("device").isNotNull() & F.col("event_time").isNotNull()

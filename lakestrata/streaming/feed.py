@@ -1,9 +1,9 @@
 """The keyword feed: keep posts naming any keyword as a whole word, land them as JSON lines.
 
 Posts are landed by a checkpointed stream into a text sink, one JSON object per line, so a newline
-inside a post stays escaped within its line. The file sink commits each micro-batch exactly once,
-so a restart neither loses nor repeats a post. Redelivered copies of a post are dropped within a
-watermark on the time the post was received.
+inside a post stays escaped within its line. Each micro-batch writes a folder of its own and replaces it when
+replayed, so a restart neither loses nor repeats a post. A redelivered copy equals the first, so it is
+looked for only among posts landed for the same day of receipt, however late it comes.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from lakestrata.functions.text import FEED_KEYWORDS, mentioned_words, mentions_a
 from lakestrata.lake.catalog import new_folder
 from lakestrata.sources.files import read_input
 from lakestrata.streaming.sources import file_stream, run_available
-from lakestrata.workspace import new_run_folder, utc_job
+from lakestrata.workspace import new_run_folder, path_exists, utc_job
 
 POST_COLUMNS = ["post_id", "posted_at", "author", "lang", "text", "received_at"]
 POST_SCHEMA = ("post_id bigint, posted_at timestamp, author string, lang string, text string, "
@@ -30,20 +30,32 @@ def matching_posts(posts: DataFrame, keywords: list[str] = FEED_KEYWORDS) -> Dat
     return posts.filter(mentions_any(F.col("text"), keywords))
 
 
-def land_posts(posts: DataFrame, out: str, checkpoint: str, redelivery_window: str = "1 day",
-               records_per_file: int = RECORDS_PER_FILE) -> None:
+def _land_batch(batch: DataFrame, number: int, out: str, records_per_file: int) -> None:
+    """Write one micro-batch's posts that no other batch has landed, replacing an earlier try of this batch."""
+    spark = batch.sparkSession
+    day = F.coalesce(F.to_date("received_at").cast("string"), F.lit("none"))
+    posts = batch.dropDuplicates(["post_id"]).withColumn("day", day)
+    days = [r["day"] for r in posts.select("day").distinct().collect()]  # one row per day of receipt in the batch
+    if number and path_exists(spark, out):
+        landed = (spark.read.schema("value string, batch bigint, day string").text(out)
+                  .where((F.col("batch") != number) & F.col("day").isin(days))
+                  .select(F.get_json_object("value", "$.post_id").cast("bigint").alias("post_id")))
+        posts = posts.join(landed, "post_id", "left_anti")
+    lines = posts.select(F.to_json(F.struct(*POST_COLUMNS), JSON_OPTIONS).alias("value"), "day")
+    (lines.hint("rebalance", "day").write.mode("overwrite").partitionBy("day")
+     .option("maxRecordsPerFile", str(records_per_file)).text(f"{out}/batch={number}"))
+
+
+def land_posts(posts: DataFrame, out: str, checkpoint: str, records_per_file: int = RECORDS_PER_FILE) -> None:
     """Stream matching posts into ``out`` as JSON lines, at most ``records_per_file`` per file."""
-    kept = (matching_posts(posts).withWatermark("received_at", redelivery_window)
-            .dropDuplicatesWithinWatermark(["post_id"]))
-    lines = kept.select(F.to_json(F.struct(*POST_COLUMNS), JSON_OPTIONS).alias("value"))
-    writer = (lines.writeStream.format("text").option("path", out)
-              .option("maxRecordsPerFile", str(records_per_file)))
-    run_available(writer, checkpoint, spark=posts.sparkSession)
+    writer = matching_posts(posts).writeStream.foreachBatch(
+        lambda batch, number: _land_batch(batch, number, out, records_per_file))
+    run_available(writer, checkpoint)
 
 
 def read_landed_posts(spark: SparkSession, out: str) -> DataFrame:
     """The landed posts read back from their JSON lines."""
-    lines = spark.read.format("text").load(out)
+    lines = spark.read.schema("value string, batch bigint, day string").text(out)
     return lines.select(F.from_json("value", POST_SCHEMA, JSON_OPTIONS).alias("p")).select("p.*")
 
 

@@ -90,6 +90,7 @@ def land_batch(lake: Lake, spec: TableSpec, batch: DataFrame) -> int:
     ranges = ranges.collect()  # one row per topic partition in the batch
     if not ranges:
         return 0
+    lake.spark.catalog.refreshTable(lake.table_name(spec))  # earlier batches were written by the stream's own session
     held = lake.table(spec).filter(offset_ranges_filter(ranges)).select(*RECORD_KEY)
     fresh = records.join(held, RECORD_KEY, "left_anti")
     return append(lake, spec, fresh, operation="STREAMING UPDATE").rows_inserted
@@ -102,6 +103,7 @@ def consume(lake: Lake, source: DataFrame, group: str) -> None:
     decoded = decode_messages(source)
     writer = decoded.writeStream.foreachBatch(lambda batch, _epoch: land_batch(lake, CONSUMED, batch))
     run_available(writer, f"{lake.root}/_checkpoints/consumer-{group}")
+    lake.spark.catalog.refreshTable(lake.table_name(CONSUMED))
 
 
 @utc_job
@@ -143,8 +145,8 @@ FROM topic_messages GROUP BY topic, "partition"
 """
 
 # Send-time layouts written by the two producers, as regexes over the text after the last ' at '.
-_DAY_FIRST = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\.([0-9]{6})\z"
-_YEAR_FIRST = r"^([0-9]{4})/([0-9]{2})/([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2}):([0-9]{3})\z"
+_DAY_FIRST = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])\.([0-9]{6})\z"
+_YEAR_FIRST = r"^([0-9]{4})/([0-9]{2})/([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9]):([0-9]{3})\z"
 
 
 def send_time(text: F.Column) -> F.Column:

@@ -1,6 +1,6 @@
 """Stream sources: a drop folder of files, or a Kafka topic through Spark's own connector.
 
-File streams replay a folder from its first file and bound each micro-batch by file count; Kafka
+File streams replay a folder from its first file and bound each micro-batch by bytes; Kafka
 streams start from the earliest offset for a new consumer group and bound each micro-batch by
 offsets. Either way the query's checkpoint is what a consumer group's committed offsets are.
 """
@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 KAFKA_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 
 
-def file_stream(spark: SparkSession, folder: str, name: str, max_files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files named ``name.parquet`` (a file or a folder of parts) under ``folder``."""
+def file_stream(spark: SparkSession, folder: str, name: str, max_bytes_per_batch: int = 64 << 30) -> DataFrame:
+    """Stream the Parquet files named ``name.parquet`` (a file or a folder of parts) under ``folder``.
+
+    A batch takes files up to ``max_bytes_per_batch``, and one at least; size it to the cluster.
+    """
     path = f"{folder}/{name}.parquet"
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", str(max_bytes_per_batch))
     if is_folder(spark, path):
         return reader.parquet(path)
     # A single file: watch its folder for files of exactly that name.
@@ -43,24 +46,9 @@ def kafka_stream(spark: SparkSession, servers: str, topics: list[str], max_offse
     return reader.load().select(*[F.col(c) for c in KAFKA_COLUMNS])
 
 
-ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def run_available(query_builder, checkpoint: str, spark: SparkSession | None = None) -> None:
-    """Run a stream over everything available now, then stop; the checkpoint remembers progress.
-
-    With ``spark`` given, a stateful stream keeps its state in RocksDB on local disk rather than in
-    executor memory. The choice is recorded in the checkpoint at the first run and kept on restart.
-    """
-    import contextlib
-
-    from lakestrata.workspace import session_conf
-
-    state = (session_conf(spark, {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE})
-             if spark is not None else contextlib.nullcontext())
-    with state:
-        q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_available(query_builder, checkpoint: str) -> None:
+    """Run a stream over everything available now, then stop; the checkpoint remembers progress."""
+    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
-

@@ -222,6 +222,10 @@ def test_keyword_rule_matches_whole_words_only(spark):
     assert got == [True, True, False, False, False, True, False, False]
 
 
+def _lines_per_file(folder) -> list[int]:
+    return [sum(1 for _ in open(os.path.join(d, f))) for d, _, names in os.walk(folder) for f in names if f.startswith("part-")]
+
+
 def test_record_cap_and_restart_on_one_checkpoint(spark, tmp_path):
     from lakestrata.streaming.feed import land_posts, read_landed_posts
 
@@ -235,20 +239,12 @@ def test_record_cap_and_restart_on_one_checkpoint(spark, tmp_path):
     posts.coalesce(1).write.parquet(str(drop / "feed_posts.parquet"))
     from lakestrata.streaming.sources import file_stream
 
-    from lakestrata.workspace import session_conf
-
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    # One shuffle partition, so all records pass through one task as in a single-partition topic.
-    with session_conf(spark, {"spark.sql.shuffle.partitions": "1"}):
-        land_posts(file_stream(spark, str(drop), "feed_posts"), out, ckpt)
-        land_posts(file_stream(spark, str(drop), "feed_posts"), out, ckpt)
-    sizes = sorted(sum(1 for _ in open(os.path.join(out, f))) for f in os.listdir(out) if f.startswith("part-"))
-    # The stream's closing batch, which only advances the watermark, may leave one empty file.
-    assert [n for n in sizes if n] == [5000, 10000, 10000]
+    land_posts(file_stream(spark, str(drop), "feed_posts"), out, ckpt)
+    land_posts(file_stream(spark, str(drop), "feed_posts"), out, ckpt)
+    sizes = _lines_per_file(out)
+    assert max(sizes) <= 10_000 and sum(sizes) == 25_000
     assert read_landed_posts(spark, out).count() == 25_000
-    offsets = os.path.join(ckpt, "offsets")
-    assert any("RocksDBStateStoreProvider" in open(os.path.join(offsets, f)).read() for f in os.listdir(offsets)
-               if not f.startswith("."))
 
 
 def test_landed_files_never_exceed_the_record_cap(spark, tmp_path):
@@ -264,7 +260,7 @@ def test_landed_files_never_exceed_the_record_cap(spark, tmp_path):
     posts.repartition(3).write.parquet(str(drop / "feed_posts.parquet"))
     out = str(tmp_path / "out")
     land_posts(file_stream(spark, str(drop), "feed_posts"), out, str(tmp_path / "ckpt"), records_per_file=4000)
-    sizes = [sum(1 for _ in open(os.path.join(out, f))) for f in os.listdir(out) if f.startswith("part-")]
+    sizes = _lines_per_file(out)
     assert max(sizes) <= 4000 and sum(sizes) == 30_000
     assert read_landed_posts(spark, out).select("post_id").distinct().count() == 30_000
 
