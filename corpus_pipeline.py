@@ -28,10 +28,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     first = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
     # The group's first row is found by a minimum, which Spark combines before shuffling.
     kept = groups.groupBy(F.coalesce("component_id", "text_key").alias("g"), F.col("component_id").isNull()).agg(F.min(first).alias("one"))
-    kept = kept.select(F.col("one.doc_id").alias("d"), F.col("one.text_key").alias("k"))
+    kept = kept.select(F.col("one.doc_id").alias("_near_id"), F.col("one.text_key").alias("_near_key"))
     key = F.xxhash64("text")
     worded = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    found = docs.where(worded).withColumn("_k", key).join(kept, F.col("doc_id").cast("long").eqNullSafe(F.col("d")) & (F.col("_k") == F.col("k")), "left_semi")
+    found = docs.where(worded).withColumn("_k", key).join(kept, F.col("doc_id").cast("long").eqNullSafe(F.col("_near_id")) & (F.col("_k") == F.col("_near_key")), "left_semi")
     same = Window.partitionBy("doc_id", "_k").orderBy(*[F.col(c) for c in docs.columns if c != "text"])
     found = found.withColumn("_n", F.row_number().over(same)).where("_n = 1").select(*docs.columns)
     return found.unionByName(docs.where(~worded))
@@ -48,15 +48,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     sizes = docs.select("doc_id", F.xxhash64("text").alias("key"), "source", mixing.size_in_words(F.col("text")).alias("size"))
     copies = mixing.mix_sources(staged(sizes, "mix_sizes")).groupBy("doc_id", "key", "source").agg(
         F.sum("copies").alias("copies"), F.count("*").alias("rows"))
-    copies = copies.select(F.col("doc_id").alias("d"), "key", F.col("source").alias("s"), "copies", "rows")
-    same = F.col("doc_id").eqNullSafe(F.col("d")) & (F.xxhash64("text") == F.col("key")) & F.col("source").eqNullSafe(F.col("s"))
-    taken = docs.join(copies, same)
-    # Equal rows share their copies: each takes the whole part, and the rest goes to the first of them.
-    nth = F.row_number().over(Window.partitionBy("doc_id", "key", "source").orderBy(F.lit(0)))
-    single = taken.where("rows = 1").withColumn("mine", F.col("copies"))
-    several = taken.where("rows > 1").withColumn("mine", F.floor(nth * F.col("copies") / F.col("rows")) - F.floor((nth - 1) * F.col("copies") / F.col("rows")))
-    both = single.unionByName(several).where("mine > 0")
-    return both.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("mine").cast("int")))).select(*[docs[c] for c in docs.columns])
+    copies = copies.select(F.col("doc_id").alias("d"), F.col("key").alias("k"), F.col("source").alias("s"), F.struct("copies", "rows").alias("_mix"))
+    # The document's own columns travel in one struct, so that none can clash with those of the mix.
+    whole = docs.select(F.struct(*docs.columns).alias("_doc"), F.xxhash64("text").alias("_key"))
+    taken = whole.join(copies, F.col("_doc.doc_id").eqNullSafe(F.col("d")) & (F.col("_key") == F.col("k")) & F.col("_doc.source").eqNullSafe(F.col("s")))
+    # Equal rows share their copies: a running number gives each the whole part and spreads the rest.
+    nth, given, rows = F.row_number().over(Window.partitionBy("d", "k", "s").orderBy(F.lit(0))), F.col("_mix.copies"), F.col("_mix.rows")
+    single = taken.where("_mix.rows = 1").withColumn("_mine", given)
+    several = taken.where("_mix.rows > 1").withColumn("_mine", F.floor(nth * given / rows) - F.floor((nth - 1) * given / rows))
+    both = single.unionByName(several).where("_mine > 0")
+    return both.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_mine").cast("int")))).select("_doc.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
