@@ -242,6 +242,42 @@ LEFT JOIN r ON b.batch_id = r.batch_id
 """
 
 
+def version_history(updates: DataFrame) -> DataFrame:
+    """The versions of each tag key, with the span of time in which each was current.
+
+    Of changes received at one instant the highest batch counts, then the greatest tag. A change to the same tag
+    starts no version.
+    """
+    complete_key = F.col("userId").isNotNull() & F.col("timestamp_event").isNotNull()
+    changes = updates.filter(complete_key).groupBy(*MERGE_KEY, "received_at").agg(F.max(F.struct("batch_id", "tag")).alias("last"))
+    in_order = Window.partitionBy(*MERGE_KEY).orderBy("received_at")
+    changes = changes.select(*MERGE_KEY, "received_at", "last.*").withColumn("_first", F.row_number().over(in_order) == 1)
+    same = F.col("tag").eqNullSafe(F.lag("tag").over(in_order))
+    starts = changes.withColumn("_starts", F.col("_first") | ~same).filter("_starts")
+    return starts.select(
+        "userId", "timestamp_event", F.row_number().over(in_order).cast("bigint").alias("version"), "tag", "batch_id",
+        F.col("received_at").alias("valid_from"), F.lead("received_at").over(in_order).alias("valid_to"))
+
+
+@utc_job
+def tag_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The received tag changes as a version history, to read a tag as of any time."""
+    return version_history(read_input(spark, folder, "tag_updates"))
+
+
+TAG_VERSIONS_SQL = """
+WITH c AS (SELECT *, row_number() OVER (PARTITION BY userId, timestamp_event, received_at
+                                        ORDER BY batch_id DESC, tag DESC NULLS LAST) AS rn
+           FROM tag_updates WHERE userId IS NOT NULL AND timestamp_event IS NOT NULL),
+l AS (SELECT *, row_number() OVER w AS n, lag(tag) OVER w AS before FROM c WHERE rn = 1
+      WINDOW w AS (PARTITION BY userId, timestamp_event ORDER BY received_at))
+SELECT userId, timestamp_event, row_number() OVER w AS version, tag, batch_id, received_at AS valid_from,
+       lead(received_at) OVER w AS valid_to
+FROM l WHERE n = 1 OR tag IS DISTINCT FROM before
+WINDOW w AS (PARTITION BY userId, timestamp_event ORDER BY received_at)
+"""
+
+
 # The same result in plain SQL, with the job's clock as a parameter; fill in with str.format(load_time=…, merge_time=…),
 # times written as 'YYYY-MM-DD HH:MM:SS.ffffff' in UTC.
 _STAMPED = """userId, movieId, {value}, timestamp_event, TIMESTAMPTZ '{load_time}' AS created_datetime,

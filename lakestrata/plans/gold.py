@@ -182,3 +182,34 @@ WITH c AS (SELECT year(to_timestamp(timestamp_event))::INTEGER AS year, rating,
            FROM ({RATING_EVENTS_SQL}) GROUP BY 1, 2)
 SELECT year, rating, ratings, ratings / sum(ratings) OVER (PARTITION BY year) AS share FROM c
 """
+
+
+def retention_cohorts(events: DataFrame) -> DataFrame:
+    """Per month in which users began rating and months since: how many of them rated in that month.
+
+    Events are first reduced to one row per user and month, so a busy user weighs no more than others.
+    """
+    months = events.select("userId", F.trunc(F.to_date("event_time"), "month").alias("month")).distinct()
+    began = months.withColumn("cohort", F.min("month").over(Window.partitionBy("userId")))
+    since = F.months_between("month", "cohort").cast("int").alias("months_since")
+    active = began.groupBy("cohort", since).agg(F.count(F.lit(1)).alias("active_users"))
+    # Every user is active in the cohort's own month, which therefore has the most.
+    users = F.max("active_users").over(Window.partitionBy("cohort"))
+    return active.withColumn("cohort_users", users).select(
+        "cohort", "months_since", "cohort_users", "active_users", (F.col("active_users") / F.col("cohort_users")).alias("retention"))
+
+
+@utc_job
+def user_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the users who began rating in a month still rate in each later month."""
+    return retention_cohorts(rating_events(read_input(spark, folder, "movie_ratings")))
+
+
+USER_RETENTION_COHORTS_SQL = f"""
+WITH m AS (SELECT DISTINCT userId, date_trunc('month', to_timestamp(timestamp_event))::DATE AS month FROM ({RATING_EVENTS_SQL})),
+c AS (SELECT userId, min(month) AS cohort FROM m GROUP BY userId),
+n AS (SELECT cohort, count(*) AS cohort_users FROM c GROUP BY cohort)
+SELECT c.cohort, date_diff('month', c.cohort, m.month)::INTEGER AS months_since, any_value(n.cohort_users) AS cohort_users,
+       count(*) AS active_users, count(*) / any_value(n.cohort_users) AS retention
+FROM m JOIN c ON m.userId = c.userId JOIN n ON c.cohort = n.cohort GROUP BY 1, 2
+"""

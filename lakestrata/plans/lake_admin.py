@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestrata.lake.catalog import Lake, describe_columns, describe_path, table_detail
-from lakestrata.lake.compaction import TARGET_FILE_BYTES, compact, sized_append
+from lakestrata.lake.compaction import TARGET_FILE_BYTES, compact, partition_files, sized_append
 from lakestrata.lake.spec import BRONZE_RATINGS, BRONZE_TAGS, BRONZE_TAGS_STAGING, TableSpec, complete
 from lakestrata.lake.writes import append, delete_rows
 from lakestrata.plans.bronze import (
@@ -162,3 +162,23 @@ SELECT t.tbl_id, d.ctlg_name, d.name AS db_name, d."desc" AS db_desc, d.db_locat
        t.tbl_type, t.tbl_name, t.owner AS tbl_owner, t.owner_type AS tbl_owner_type
 FROM catalog_tbls t JOIN catalog_dbs d ON t.db_id = d.db_id
 """
+
+
+def upkeep_report(lake: Lake, spec: TableSpec, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Per partition: data files, bytes, rows and whether it has more files than compaction leaves."""
+    most = F.ceil(F.col("bytes") / F.lit(target_bytes)) + 1
+    return partition_files(lake, spec).withColumn("needs_compaction", F.col("files") > most)
+
+
+@utc_job
+def partition_file_report(spark: SparkSession, folder: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """The upkeep report of bronze ratings dated by their own event time and loaded in three appends."""
+    lake = Lake.fresh(spark, "partition_file_report")
+    lake.create_layers()
+    lake.create_table(BRONZE_RATINGS)
+    rows = bind_by_position(read_input(spark, folder, "movie_ratings"), RATING_FILE_COLUMNS)
+    dated = rows.withColumn("created_datetime", F.timestamp_seconds(F.coalesce("timestamp_event", F.lit(0))))
+    for part in range(3):
+        append(lake, BRONZE_RATINGS, dated.filter(F.pmod(F.xxhash64(*rows.columns), F.lit(3)) == part))
+    return upkeep_report(lake, BRONZE_RATINGS, target_bytes).select(
+        "created_date_year", "created_date_month", "files", "bytes", "rows", "needs_compaction")

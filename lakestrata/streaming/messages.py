@@ -312,3 +312,47 @@ def consume_kafka(lake: Lake, servers: str, topics: list[str], group: str, max_o
 
     consume(lake, kafka_stream(lake.spark, servers, topics, max_offsets_per_batch, options), group)
     return lake.table(CONSUMED)
+
+
+def group_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per consumer group and topic partition: its position, the greatest offset held and the records still to read.
+
+    A group reads every partition held of the topics it has commits for. Each record is counted once, under the
+    greatest group position at or below its offset, so the work does not grow with the number of groups.
+    """
+    place = ["topic", "partition"]
+    position = commits.groupBy("group_id", *place).agg(F.max(F.struct("committed_at", "next_offset")).alias("last")).select(
+        "group_id", *place, "last.next_offset")
+    marks = position.groupBy(*place).agg(F.collect_set("next_offset").alias("marks"))  # at most one per group
+    passed = F.array_max(F.filter("marks", lambda m: m <= F.col("offset")))
+    records = messages.select(*RECORD_KEY).distinct().join(marks, place, "left")
+    counted = records.groupBy(*place, passed.alias("mark")).agg(F.count(F.lit(1)).alias("n"), F.max("offset").alias("top"))
+    held = counted.groupBy(*place).agg(F.max("top").alias("max_offset"), F.collect_list(F.struct("mark", "n")).alias("steps"))
+    read = position.select("group_id", "topic").distinct().join(held.select(*place), "topic").select("group_id", *place)
+    all_read = read.unionByName(position.select("group_id", *place)).distinct()
+    open_steps = F.filter("steps", lambda s: F.col("next_offset").isNull() | (s["mark"] >= F.col("next_offset")))
+    lag = F.aggregate(open_steps, F.lit(0).cast("bigint"), lambda total, s: total + s["n"])
+    return all_read.join(position, ["group_id", *place], "left").join(held, place, "left").select(
+        "group_id", *place, "next_offset", "max_offset", F.coalesce(lag, F.lit(0)).cast("bigint").alias("lag"))
+
+
+@utc_job
+def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each consumer group is behind the messages held, per topic partition."""
+    return group_lag(read_input(spark, folder, "group_offsets"), read_input(spark, folder, "topic_messages"))
+
+
+CONSUMER_LAG_SQL = """
+WITH p AS (SELECT group_id, topic, "partition", next_offset FROM (
+        SELECT *, row_number() OVER (PARTITION BY group_id, topic, "partition"
+                                     ORDER BY committed_at DESC, next_offset DESC) AS rn FROM group_offsets) WHERE rn = 1),
+m AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_messages),
+h AS (SELECT topic, "partition", max("offset") AS max_offset FROM m GROUP BY ALL),
+k AS (SELECT g.group_id, h.topic, h."partition" FROM (SELECT DISTINCT group_id, topic FROM p) g JOIN h ON g.topic = h.topic
+      UNION SELECT group_id, topic, "partition" FROM p)
+SELECT k.group_id, k.topic, k."partition", p.next_offset, h.max_offset,
+       (SELECT count(*) FROM m WHERE m.topic = k.topic AND m."partition" = k."partition"
+                                 AND (p.next_offset IS NULL OR m."offset" >= p.next_offset)) AS lag
+FROM k LEFT JOIN p ON k.group_id = p.group_id AND k.topic = p.topic AND k."partition" = p."partition"
+LEFT JOIN h ON k.topic = h.topic AND k."partition" = h."partition"
+"""

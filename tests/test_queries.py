@@ -56,6 +56,10 @@ CHECKED = [
     (feed.feed_delivery_delay, feed.FEED_DELIVERY_DELAY_SQL),
     (gold.rating_scale_distribution, gold.RATING_SCALE_DISTRIBUTION_SQL),
     (messages.topic_hourly_throughput, messages.TOPIC_HOURLY_THROUGHPUT_SQL),
+    (messages.consumer_lag, messages.CONSUMER_LAG_SQL),
+    (gold.user_retention_cohorts, gold.USER_RETENTION_COHORTS_SQL),
+    (bronze.tag_versions, bronze.TAG_VERSIONS_SQL),
+    (sales.publish_messages, sales.PUBLISH_MESSAGES_SQL),
 ]
 
 FOLDERS = ["sf0.001", "odd"]
