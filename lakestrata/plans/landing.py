@@ -11,7 +11,7 @@ from lakestrata.lake.catalog import Lake
 from lakestrata.lake.spec import BRONZE_RATINGS, BRONZE_TAGS
 from lakestrata.plans.bronze import load_to_bronze, utc_now
 from lakestrata.sources.files import read_input
-from lakestrata.sources.landing import LANDING_SCHEMAS, file_kind, file_report, parse_landing_lines
+from lakestrata.sources.landing import LANDING_SCHEMAS, file_kind, file_report, file_state, parse_csv_files, parse_landing_lines
 from lakestrata.workspace import utc_job
 
 RESULT_COLUMNS = ["file_name", "line_no", "kind", "valid", "userId", "movieId", "tag", "rating", "timestamp_event"]
@@ -105,3 +105,28 @@ def ingest_drop_folder(lake: Lake, drop_folder: str, load_time: dt.datetime | No
     from lakestrata.sources.landing import read_drop_lines
 
     return ingest_drop(lake, read_drop_lines(lake.spark, drop_folder, name_glob), load_time or utc_now())
+
+
+def ingest_csv_files(lake: Lake, files: DataFrame, load_time: dt.datetime, name: str = "tags.csv") -> None:
+    """Load the records of whole CSV files called ``name`` into their bronze table.
+
+    Invalid records are quarantined with their file's name and raw text. Files of other names and files that are not
+    valid UTF-8 load nothing and are listed with the reason.
+    """
+    kind, schema = LANDING_SCHEMAS[name]
+    state = file_state(name)
+    staged_path = lake.scratch("csv_files_parsed")
+    parse_csv_files(files.filter(state == "load"), schema).write.parquet(staged_path)
+    parsed = lake.spark.read.parquet(staged_path)
+    parsed.filter(~F.col("valid")).select("file_name", "record").write.mode("append").parquet(f"{lake.root}/_quarantine/csv_records")
+    (files.select("file_name", state.alias("reason")).filter(F.col("reason") != "load")
+     .write.mode("append").parquet(f"{lake.root}/_quarantine/csv_files"))
+    load_to_bronze(lake, SPECS[kind], parsed.filter("valid").select(*[c for c, _ in schema]), load_time)
+
+
+@utc_job
+def csv_files_to_bronze(spark: SparkSession, folder: str, load_time: dt.datetime | None = None) -> DataFrame:
+    """Load whole CSV files of tags, line breaks inside fields included, into bronze tags."""
+    lake = Lake.fresh(spark, "csv_files_to_bronze")
+    ingest_csv_files(lake, read_input(spark, folder, "landing_files"), load_time or utc_now())
+    return lake.table(BRONZE_TAGS)

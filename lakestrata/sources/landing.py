@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from lakestrata.functions.text import is_valid_utf8, utf8_text
 from lakestrata.workspace import new_run_folder
 
 # Schemas of the landing files, chosen by exact base name; columns bind by position.
@@ -29,10 +30,11 @@ OUTPUT_COLUMNS = [("userId", "int"), ("movieId", "int"), ("tag", "string"), ("ra
 
 # Possessive repeats never back up, so a field of any length is matched without deep recursion.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
-# A whole line of well-formed fields: each quoted throughout, or free of quotes and commas.
-# A comma is put before the line, so that every field, the first included, starts with one.
-LINE_GRAMMAR = "^(?:," + _FIELD + ")++\\z"
-FIELD_TOKEN = ",(" + _FIELD + ")"
+# In whole files, quotes inside an unquoted field are plain text.
+_FILE_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
+# Any field as it stands in a file, however malformed: text after the closing quote, or a quote that never closes.
+_RAW_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+(?:"[^,\n]*+|\z)|(?!")[^,\n]*+)'
+FILE_RECORD = f"{_RAW_FIELD}(?:,{_RAW_FIELD})*+(?:\\n|\\z)"
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
@@ -41,15 +43,17 @@ def base_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
-def split_fields(line: Column) -> Column:
-    """The line's fields, unquoted, with empty fields as null; null when the line is malformed."""
+def split_fields(line: Column, field: str = _FIELD) -> Column:
+    """The line's fields, unquoted, with empty fields as null; null when the line is malformed.
+
+    Each field must match ``field`` throughout. A comma is put before the line, so that every field starts with one.
+    """
     line = F.concat(F.lit(","), line)
-    tokens = F.regexp_extract_all(line, F.lit(FIELD_TOKEN), 1)
+    tokens = F.regexp_extract_all(line, F.lit(f",({field})"), 1)
     unquoted = F.transform(tokens, lambda t: F.when(
-        t.startswith('"'), F.substring(t, F.lit(2), F.length(t) - 2)).otherwise(t))
-    unescaped = F.transform(unquoted, lambda t: F.regexp_replace(t, '""', '"'))
-    as_null = F.transform(unescaped, lambda t: F.when(t != "", t))
-    return F.when(line.rlike(LINE_GRAMMAR), as_null)
+        t.startswith('"'), F.regexp_replace(F.substring(t, F.lit(2), F.length(t) - 2), '""', '"')).otherwise(t))
+    as_null = F.transform(unquoted, lambda t: F.when(t != "", t))
+    return F.when(line.rlike(f"^(?:,{field})++\\z"), as_null)
 
 
 def _typed(field: Column, type_name: str) -> tuple[Column, Column]:
@@ -106,6 +110,31 @@ def parse_landing_lines(lines: DataFrame, all_lines: bool = False) -> DataFrame:
     return typed.select(*selected, F.col("line").alias("_raw"), *extra)
 
 
+def file_state(name: str) -> Column:
+    """What becomes of a landed file: ``load``, ``other name`` or ``invalid utf-8``."""
+    return F.when(base_name(F.col("file_name")) != name, "other name").when(
+        F.coalesce(is_valid_utf8(F.col("content")), F.lit(False)), "load").otherwise("invalid utf-8")
+
+
+def parse_csv_files(files: DataFrame, schema: list[tuple[str, str]]) -> DataFrame:
+    """Every record of whole CSV files (``file_name``, ``content``): its raw text, ``valid`` and the typed columns.
+
+    Quoted fields may hold line breaks. A leading byte order mark is dropped, empty records don't count and the first
+    other record of a file is its header. The columns of invalid records are null.
+    """
+    text = F.regexp_replace(utf8_text(F.col("content")), "^\ufeff", "")
+    records = F.transform(F.regexp_extract_all(text, F.lit(FILE_RECORD), 0), lambda r: F.regexp_replace(r, "\\r?\\n\\z", ""))
+    filled = F.filter(records, lambda r: r != "")
+    data = files.select("file_name", F.explode(F.slice(filled, F.lit(2), F.greatest(F.size(filled), F.lit(1)))).alias("record"))
+    split = data.withColumn("_f", split_fields(F.col("record"), _FILE_FIELD))
+    typed = [(name, *_typed(F.get("_f", F.lit(i)), kind)) for i, (name, kind) in enumerate(schema)]
+    valid = F.col("_f").isNotNull() & (F.size("_f") == len(schema))
+    for _, _, good in typed:
+        valid = valid & good
+    checked = split.withColumn("valid", F.coalesce(valid, F.lit(False)))
+    return checked.select("file_name", "record", "valid", *[F.when(F.col("valid"), value).alias(name) for name, value, _ in typed])
+
+
 def file_report(lines: DataFrame) -> DataFrame:
     """Per landed file: its kind, all lines, data lines, and how many parsed or were quarantined.
 
