@@ -4,11 +4,10 @@ Row-level changes (update, delete, merge) are pure DataFrame transformations in
 :mod:`lakestrata.operators.changes`; this module applies their result to a table:
 
 1. find the partitions that hold changed rows and those that receive inserted rows;
-2. compute the new contents of exactly those partitions and stage them as files, which also
-   cuts the lineage back to the table being replaced;
-3. overwrite those partitions with dynamic partition overwrite;
-4. drop the partitions that end up empty (dynamic overwrite would leave their old rows);
-5. append one audit row to the table history.
+2. compute the new contents of exactly those partitions and write them once, by dynamic partition
+   overwrite, which puts the new files in place when all of them are complete;
+3. drop the partitions that end up empty (dynamic overwrite would leave their old rows);
+4. append one audit row to the table history.
 
 This is weaker than a transactional table format: one writer at a time, no snapshot isolation
 for readers, and a rewrite is not atomic across partitions. Because the changes are pure, the
@@ -18,7 +17,7 @@ same results can be written to a transactional format instead.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -27,12 +26,10 @@ from pyspark.sql import functions as F
 from lakestrata.lake.catalog import Lake
 from lakestrata.lake.spec import TableSpec, complete, guard
 from lakestrata.operators.changes import (
-    INSERTED,
-    MATCHED,
     MergeConflict,
+    delete_where,
     find_multiple_matches,
     key_condition,
-    mark_deletes,
     merge,
     shape_inserts,
     update_where,
@@ -48,6 +45,7 @@ class WriteResult:
     rows_inserted: int = 0
     rows_updated: int = 0
     rows_deleted: int = 0
+    partitions: list[tuple] = field(default_factory=list)  # those an append wrote to
 
 
 def append(lake: Lake, spec: TableSpec, df: DataFrame, operation: str = "WRITE",
@@ -61,15 +59,16 @@ def append(lake: Lake, spec: TableSpec, df: DataFrame, operation: str = "WRITE",
         # Few well-sized files per partition, without a skew-prone hash shuffle.
         rows = rows.hint("rebalance", *spec.partitioned_by)
     obs = Observation(f"append_{spec.name}")
-    rows = rows.observe(obs, F.count(F.lit(1)).alias("n"))
+    parts = F.collect_set(F.struct(*spec.partitioned_by)) if spec.partitioned_by else F.array()
+    rows = rows.observe(obs, F.count(F.lit(1)).alias("n"), parts.alias("parts"))
     # insertInto takes the record cap from the session, not from writer options.
     cap = {"spark.sql.files.maxRecordsPerFile": str(max_records_per_file)} if max_records_per_file else {}
     with session_conf(lake.spark, cap):
         rows.write.insertInto(lake.table_name(spec))
-    n = int(obs.get["n"])
-    if n:
-        record(lake, spec, operation, WriteResult(rows_inserted=n))
-    return WriteResult(rows_inserted=n)
+    result = WriteResult(rows_inserted=int(obs.get["n"]), partitions=[tuple(p) for p in obs.get["parts"]])
+    if result.rows_inserted:
+        record(lake, spec, operation, result)
+    return result
 
 
 def truncate(lake: Lake, spec: TableSpec) -> None:
@@ -78,62 +77,55 @@ def truncate(lake: Lake, spec: TableSpec) -> None:
 
 
 def partition_filter(spec: TableSpec, parts: list[tuple]) -> Column:
-    """A predicate selecting exactly the given partitions; Spark prunes the rest at planning."""
+    """A predicate selecting exactly the given partitions; Spark prunes the rest at planning.
+
+    Values of the last partition column are listed together, so thousands of partitions make few terms.
+    """
     if not parts:
         return F.lit(False)
-    terms = [reduce(lambda a, b: a & b, [F.col(c) == F.lit(v) for c, v in zip(spec.partitioned_by, p)])
-             for p in parts]
+    listed: dict[tuple, list] = {}
+    for *leading, last in parts:
+        listed.setdefault(tuple(leading), []).append(last)
+    terms = [reduce(lambda a, b: a & b, [F.col(c) == F.lit(v) for c, v in zip(spec.partitioned_by, leading)]
+                    + [F.col(spec.partitioned_by[-1]).isin(values)]) for leading, values in listed.items()]
     return reduce(lambda a, b: a | b, terms)
 
 
-def distinct_partitions(spec: TableSpec, df: DataFrame) -> list[tuple]:
-    """Partition values present in ``df``; the result is bounded by the table's partition count."""
-    return [tuple(r) for r in df.select(*spec.partitioned_by).distinct().collect()]
+def rows_by_partition(spec: TableSpec, df: DataFrame) -> dict[tuple, int]:
+    """Rows of ``df`` per partition; the result is bounded by the table's partition count."""
+    counted = df.groupBy(*spec.partitioned_by).agg(F.count(F.lit(1)).alias("_rows")).collect()
+    return {tuple(r)[:-1]: int(r["_rows"]) for r in counted}
 
 
-def rewrite_partitions(lake: Lake, spec: TableSpec, new_rows: DataFrame, affected: list[tuple],
-                       operation: str, counts: dict[str, Column] | None = None, layout: str | None = None,
-                       layout_tasks: int | None = None, max_records_per_file: int | None = None) -> WriteResult:
-    """Replace the contents of the ``affected`` partitions with ``new_rows``.
+def rewrite_partitions(lake: Lake, spec: TableSpec, new_rows: DataFrame, affected: list[tuple], operation: str,
+                       result: WriteResult, file_column: str | None = None, files: int | None = None,
+                       max_records_per_file: int | None = None) -> WriteResult:
+    """Replace the contents of the ``affected`` partitions with ``new_rows`` and record ``result``.
 
-    ``new_rows`` must hold the complete new contents of those partitions and no other rows; rows
-    whose optional boolean column ``_drop`` is true are counted by ``counts`` and then left out.
-    ``counts`` names aggregate expressions over ``new_rows`` (rows_inserted, rows_updated,
-    rows_deleted) that are observed while the rows are staged, costing no extra pass.
+    ``new_rows`` must hold the complete new contents of those partitions and no other rows. It may be
+    computed from the table itself: a dynamic overwrite writes new files next to the old ones and puts
+    them in place once all tasks are done. Rows are spread over tasks by partition and size, or, if
+    ``file_column`` is given, by that number below ``files``.
     """
-    spark = lake.spark
-    staged_path = lake.scratch(f"{spec.name}_{operation.lower()}")
-    obs = Observation(f"rewrite_{spec.name}")
-    kept = ~F.col("_drop") if "_drop" in new_rows.columns else F.lit(True)
-    metrics = [F.sum(F.when(kept, 1).otherwise(0)).alias("_rows")]
-    if spec.partitioned_by:
-        # The partitions that keep rows, gathered while staging: one entry per partition.
-        metrics.append(F.collect_set(F.when(kept, F.struct(*spec.partitioned_by))).alias("_parts"))
-    metrics += [F.coalesce(c, F.lit(0)).alias(k) for k, c in (counts or {}).items()]
-    observed_rows = new_rows.observe(obs, *metrics)
-    if "_drop" in new_rows.columns:
-        observed_rows = observed_rows.filter(~F.col("_drop"))
-    keep = (layout,) if layout else ()
-    guard(spec, complete(spec, observed_rows, keep=keep)).write.parquet(staged_path)
-    observed = obs.get
-    staged = spark.read.parquet(staged_path)
-    present = {tuple(p) for p in observed["_parts"]} if spec.partitioned_by else set()
-    if layout:
-        laid_out = staged.repartition(layout_tasks or 1, *spec.partitioned_by, layout).select(*spec.table_order)
+    rows = guard(spec, complete(spec, new_rows, keep=(file_column,) if file_column else ()))
+    if file_column:
+        rows = rows.repartitionById(files, F.col(file_column)).select(*spec.table_order)
     else:
-        laid_out = staged.select(*spec.table_order).hint("rebalance", *spec.partitioned_by)
+        rows = rows.hint("rebalance", *spec.partitioned_by)
+    obs = Observation(f"rewrite_{spec.name}")
+    # The partitions that keep rows: one entry per partition.
+    rows = rows.observe(obs, F.collect_set(F.struct(*spec.partitioned_by)).alias("parts"))
     settings = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
     if max_records_per_file:
         settings["spark.sql.files.maxRecordsPerFile"] = str(max_records_per_file)
-    with session_conf(spark, settings):
-        if int(observed["_rows"]):
-            laid_out.write.insertInto(lake.table_name(spec), overwrite=True)
+    with session_conf(lake.spark, settings):
+        rows.write.insertInto(lake.table_name(spec), overwrite=True)
+    present = {tuple(p) for p in obs.get["parts"]}
     emptied = [p for p in affected if tuple(p) not in present]
     if emptied:
         specs = ", ".join("PARTITION (" + ", ".join(f"`{c}` = {_partition_literal(v)}"
                                                      for c, v in zip(spec.partitioned_by, p)) + ")" for p in emptied)
-        spark.sql(f"ALTER TABLE {lake.table_name(spec)} DROP IF EXISTS {specs}")
-    result = WriteResult(**{k: int(observed[k] or 0) for k in (counts or {})})
+        lake.spark.sql(f"ALTER TABLE {lake.table_name(spec)} DROP IF EXISTS {specs}")
     record(lake, spec, operation, result)
     return result
 
@@ -182,20 +174,16 @@ def history(lake: Lake, spec: TableSpec, limit: int | None = None) -> DataFrame:
 # row-level changes on a table ---------------------------------------------------------------
 
 
-def _count_true(column: str) -> Column:
-    return F.sum(F.when(F.col(column), 1).otherwise(0))
-
-
 def delete_rows(lake: Lake, spec: TableSpec, predicate: Column) -> WriteResult:
     """``DELETE FROM t WHERE predicate``: rewrite only the partitions holding matching rows."""
     table = lake.table(spec)
-    affected = distinct_partitions(spec, table.filter(F.coalesce(predicate, F.lit(False))))
-    if not affected:
-        result = WriteResult()
+    hits = rows_by_partition(spec, table.filter(predicate))
+    result = WriteResult(rows_deleted=sum(hits.values()))
+    if not hits:
         record(lake, spec, "DELETE", result)
         return result
-    scope = mark_deletes(table.filter(partition_filter(spec, affected)), predicate)
-    return rewrite_partitions(lake, spec, scope, affected, "DELETE", {"rows_deleted": _count_true("_drop")})
+    kept = delete_where(table.filter(partition_filter(spec, list(hits))), predicate)
+    return rewrite_partitions(lake, spec, kept, list(hits), "DELETE", result)
 
 
 def update_rows(lake: Lake, spec: TableSpec, predicate: Column, assignments: dict[str, Column],
@@ -208,14 +196,14 @@ def update_rows(lake: Lake, spec: TableSpec, predicate: Column, assignments: dic
     if set(assignments) & set(spec.partitioned_by):
         raise ValueError("an update may not assign partition columns")
     table = lake.table(spec)
-    affected = distinct_partitions(spec, table.filter(F.coalesce(predicate, F.lit(False))))
-    if not affected:
-        result = WriteResult()
+    hits = rows_by_partition(spec, table.filter(predicate))
+    result = WriteResult(rows_updated=sum(hits.values()))
+    if not hits:
         record(lake, spec, "UPDATE", result)
         return result
-    scope = table.filter(partition_filter(spec, affected))
+    scope = table.filter(partition_filter(spec, list(hits)))
     changed = update_where(scope, predicate, {**assignments, **(stamp or {})})
-    return rewrite_partitions(lake, spec, changed, affected, "UPDATE", {"rows_updated": _count_true(MATCHED)})
+    return rewrite_partitions(lake, spec, changed, list(hits), "UPDATE", result)
 
 
 def merge_rows(lake: Lake, spec: TableSpec, source: DataFrame, keys: list[str],
@@ -226,19 +214,23 @@ def merge_rows(lake: Lake, spec: TableSpec, source: DataFrame, keys: list[str],
     by two or more source rows. Rewrites only the partitions holding matched rows and those that
     receive inserted rows.
     """
-    target = lake.table(spec)
+    def stage(df: DataFrame, name: str) -> DataFrame:
+        path = lake.scratch(f"{spec.name}_merge_{name}")
+        df.write.parquet(path)
+        return lake.spark.read.parquet(path)
+
+    target, source = lake.table(spec), stage(source, "source")
     # One pass over the target's keys: source keys are counted first, then joined to the target's
     # keys and partition values. The matched keys are staged (bounded by the source's matches) and
     # give the touched partitions, any target row matched twice, and, by an anti join against the
     # source alone, the rows to insert; the target is not scanned again until the rewrite.
     complete_key = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
     key_counts = source.filter(complete_key).groupBy(*keys).agg(F.count(F.lit(1)).alias("_sources"))
-    matched_path = lake.scratch(f"{spec.name}_merge_matches")
-    (target.select(*keys, *spec.partitioned_by).join(key_counts, keys)
-     .groupBy(*keys, *spec.partitioned_by).agg(F.max("_sources").alias("_sources"))
-     .write.parquet(matched_path))
-    matched = lake.spark.read.parquet(matched_path)
-    per_partition = matched.groupBy(*spec.partitioned_by).agg(F.max("_sources").alias("_most")).collect()
+    matched = stage(target.select(*keys, *spec.partitioned_by).join(key_counts, keys)
+                    .groupBy(*keys, *spec.partitioned_by)
+                    .agg(F.max("_sources").alias("_sources"), F.count(F.lit(1)).alias("_rows")), "matches")
+    per_partition = matched.groupBy(*spec.partitioned_by).agg(
+        F.max("_sources").alias("_most"), F.sum("_rows").alias("_rows")).collect()
     if any(r["_most"] > 1 for r in per_partition):
         example = find_multiple_matches(target, source, keys).first()
         raise MergeConflict(f"merge into {spec.layer}.{spec.name}: key {example.asDict()} "
@@ -246,17 +238,13 @@ def merge_rows(lake: Lake, spec: TableSpec, source: DataFrame, keys: list[str],
     touched = {tuple(r[c] for c in spec.partitioned_by) for r in per_partition}
     matched_keys = matched.select(*keys).distinct()
     unmatched = source.join(matched_keys, key_condition(source, matched_keys, keys), "left_anti")
-    inserts_path = lake.scratch(f"{spec.name}_merge_inserts")
-    complete(spec, shape_inserts(unmatched, insert_values)).write.parquet(inserts_path)
-    inserts = lake.spark.read.parquet(inserts_path)
-    affected = sorted(touched | set(distinct_partitions(spec, inserts)))
+    inserts = stage(complete(spec, shape_inserts(unmatched, insert_values)), "inserts")
+    added = rows_by_partition(spec, inserts)
+    result = WriteResult(rows_inserted=sum(added.values()), rows_updated=sum(int(r["_rows"]) for r in per_partition))
+    affected = sorted(touched | set(added))
     if not affected:
-        result = WriteResult()
         record(lake, spec, "MERGE", result)
         return result
-    scoped = merge(target.filter(partition_filter(spec, affected)), source, keys, set_on_match, insert_values)
-    new_rows = (scoped.updated.withColumn(INSERTED, F.lit(False))
-                .unionByName(inserts.select(*target.columns)
-                             .withColumn(MATCHED, F.lit(False)).withColumn(INSERTED, F.lit(True))))
-    return rewrite_partitions(lake, spec, new_rows, affected, "MERGE",
-                              {"rows_updated": _count_true(MATCHED), "rows_inserted": _count_true(INSERTED)})
+    updated = merge(target.filter(partition_filter(spec, affected)), source, keys, set_on_match, insert_values).updated
+    new_rows = updated.select(*target.columns).unionByName(inserts.select(*target.columns))
+    return rewrite_partitions(lake, spec, new_rows, affected, "MERGE", result)

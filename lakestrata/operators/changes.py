@@ -38,11 +38,6 @@ def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
     return df.filter(~F.coalesce(predicate, F.lit(False)))
 
 
-def mark_deletes(df: DataFrame, predicate: Column) -> DataFrame:
-    """Like :func:`delete_where`, but keep the rows and mark the deleted ones in ``_drop``."""
-    return df.withColumn("_drop", F.coalesce(predicate, F.lit(False)))
-
-
 def _source_col(value: str | Column) -> Column:
     return F.col(f"{SOURCE_PREFIX}{value}") if isinstance(value, str) else value
 

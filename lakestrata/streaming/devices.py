@@ -25,9 +25,9 @@ INTEGER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\([0-9]+,0\))$"
 def land_payloads(stream: DataFrame, out: str, checkpoint: str) -> None:
     """Land payload messages as Parquet partitioned by the UTC date they were received."""
     landed = stream.select(*PAYLOAD_COLUMNS, F.to_date("received_at").alias("received_date"))
-    # One task per received date within a micro-batch, so each date gets one file per batch; a
-    # batch is bounded by files per trigger, which bounds what a busy day puts in one task.
-    landed = landed.repartition("received_date")
+    # Ranges of (date, flow_id) of equal size: quiet days share a task and a busy one is spread over several.
+    tasks = int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    landed = landed.repartitionByRange(tasks, "received_date", "flow_id")
     writer = landed.writeStream.format("parquet").option("path", out).partitionBy("received_date")
     run_available(writer, checkpoint)
 

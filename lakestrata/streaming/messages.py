@@ -57,6 +57,7 @@ LANDED = TableSpec(
 )
 
 RETENTION_HOURS = 168
+REPLAY_TIME = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)  # the time at which recorded topics are replayed
 
 
 def decode_messages(df: DataFrame) -> DataFrame:
@@ -214,10 +215,12 @@ def expire_records(lake: Lake, spec: TableSpec, now: dt.datetime, retention_hour
 
 
 @utc_job
-def message_retention(spark: SparkSession, folder: str, now: dt.datetime | None = None,
+def message_retention(spark: SparkSession, folder: str, now: dt.datetime = REPLAY_TIME,
                       retention_hours: int = RETENTION_HOURS) -> DataFrame:
-    """Land the topics' records, delete those older than the retention, and return what is kept."""
-    now = now or dt.datetime.now(dt.timezone.utc)
+    """Land the topics' records, delete those older than the retention at ``now``, and return what is kept.
+
+    The records are a recording, so the clock is part of the replay and not read from the machine.
+    """
     lake = Lake.fresh(spark, "message_retention")
     lake.create_layers(("bronze",))
     lake.create_table(LANDED)
