@@ -1,15 +1,14 @@
 """Finding and removing personal data, and the words that give it away.
 
 Emails, IP addresses, card and phone numbers are found by their form. Removing them is not always enough: a rare
-name that stands next to one address again and again tells whose it was. The corpus shows how much. For an entity e
-and a word t near it, ``PMI(e, t) / -log P(e)`` is the part of the entity's information that the word reveals: 1 if
-the word occurs only next to the entity, 0 if the two are independent. Words above the threshold are removed as well,
-in the documents that hold the entity. A word needs ``support`` different documents with the entity, since
-a single meeting proves nothing.
-
-Scale: the first scan returns spans and the words next to entities, which are few. Word counts come from a second
-scan of all texts, which returns counts only for words whose bit is set in a bitmap of fixed size built from the
-candidates; other words that share a bit are dropped by the join that follows.
+name that stands in the documents of one address again and again tells whose it was. The corpus shows how much. For an
+entity e and a word t, counted by the documents that hold them, ``PMI(e, t) / -log P(e)`` is the part of the entity's
+information that the word reveals: 1 if the word occurs only together with the entity, 0 if the two are independent.
+Words above the threshold are removed as well, wherever they stand in the documents that hold the entity. A word
+needs ``support`` different documents with the entity, since a single meeting proves nothing.
+
+Scale: only entities with enough documents are paired with words. Which hashes matter is told to each further scan by a
+bitmap of fixed size; others that share a bit are dropped by the join that follows. No text is shuffled.
 """
 
 from __future__ import annotations
@@ -22,17 +21,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestrata.llm.staging import read_table, staged
-from lakestrata.llm.textops import slices, word_hashes
+from lakestrata.llm.textops import slices, text_bytes, word_hashes, word_starts
 
 KINDS = ("email", "ip", "card", "phone", "term")
-NEAR, BITS = 4, 1 << 24
+BITS, MOST_ROWS = 1 << 24, 1 << 20
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]*\Z")
 # The possessive run of digits is passed over whole when no address follows, so long numbers cost linear time.
 _IP = re.compile(r"[0-9]++(?:(\.[0-9]++)(\.[0-9]++)(\.[0-9]+))?")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
+#: Words are runs of ASCII letters and digits and of all characters outside ASCII.
+_WORD = re.compile(r"[A-Za-z0-9\x80-\U0010FFFF]+")
+_IN_WORD = np.array([i > 127 or chr(i).isalnum() for i in range(256)])
 _LOCAL_BYTES = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 
 
@@ -70,28 +71,136 @@ def _stripped(parts: list[str]) -> list[str]:
     return [p.lstrip("0") or "0" for p in parts]
 
 
-def _near(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[str, str, int, int]]:
-    """Each entity with the words up to ``NEAR`` places from it: value, word, start, end."""
-    found = []
-    for start, kind, end in spans:
-        value = f"{KINDS[kind]}:{text[start:end].lower()}"
-        left = list(_WORD.finditer(text, max(0, start - 200), start))[-NEAR:]
-        right = []
-        for m in _WORD.finditer(text, end, min(len(text), end + 200)):
-            right.append(m)
-            if len(right) == NEAR:
-                break
-        for m in left + right:
-            whole = (m.start() == 0 or text[m.start() - 1].isspace()) and (m.end() == len(text) or text[m.end()].isspace())
-            clear = all(m.end() <= a or m.start() >= b for a, _, b in spans)
-            if whole and clear and len(m[0]) > 3:
-                found.append((value, m[0], m.start(), m.end()))
-    return found
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A hash of every word, the bounds of each text's words, and the byte at which each word starts in its text."""
+    data, bounds = text_bytes(texts)
+    data = np.where(_IN_WORD[data], data, np.uint8(32))
+    plain = pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)])
+    hashes, edges = word_hashes(plain)
+    return hashes, edges, word_starts(data, bounds)[0] - np.repeat(bounds[:-1], np.diff(edges))
+
+
+def _entities(texts: list[str]) -> tuple[list[list[tuple[int, int, int]]], list[list[int]]]:
+    """The spans of each text, and the hashes of the different entities in them."""
+    spans = [find_spans(t) for t in texts]
+    values = [re.sub(r"\s", "", f"{KINDS[k]}:{t[a:b].lower()}") for t, s in zip(texts, spans) for a, k, b in s]
+    names = iter(word_hashes(pa.array(values, pa.string()))[0].view(np.int64).tolist())
+    return spans, [sorted({next(names) for _ in s}) for s in spans]
+
+
+def _blanked(text: str, spans: list[tuple[int, int, int]]) -> str:
+    """The text with spaces in place of its spans."""
+    out, done = [], 0
+    for start, _, end in spans:
+        if end > done:
+            start = max(start, done)
+            out += [text[done:start], " " * (end - start)]
+            done = end
+    return "".join(out) + text[done:]
+
+
+def _places(hashes: np.ndarray) -> np.ndarray:
+    return (hashes.view(np.uint64) >> np.uint64(20)).astype(np.int64) % BITS
+
+
+def _bitmap(hashes: DataFrame, name: str) -> np.ndarray:
+    """A packed bitmap with a bit set for every hash in the column ``name``."""
+    bit = F.expr(f"cast(pmod(shiftrightunsigned({name}, 20), {BITS}) as bigint)")
+    bits = hashes.select(bit.alias("bit")).groupBy(F.expr("bitmap_bucket_number(bit)").alias("n")).agg(F.expr("bitmap_construct_agg(bitmap_bit_position(bit))").alias("bits"))
+    marked = np.zeros(BITS, dtype=bool)
+    for r in bits.collect():  # at most BITS / 32768 rows of 4 KB
+        flags = np.unpackbits(np.frombuffer(bytes(r["bits"]), np.uint8), bitorder="little")
+        # Bucket n holds the values 32768 (n - 1) + 1 to 32768 n, and bucket 0 the value 0.
+        places = (r["n"] - 1) * len(flags) + np.flatnonzero(flags) + 1 if r["n"] else np.zeros(1, np.int64)
+        marked[places[places < BITS]] = True
+    return np.packbits(marked)
 
 
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
+def _revealing_terms(texts: DataFrame, entities: DataFrame, total: int, threshold: float, support: int) -> DataFrame | None:
+    """``doc_id, text_key, terms`` of the documents that hold an entity and words that reveal it."""
+    known = _bitmap(entities, "e")
+    if not known.any():
+        return None
+
+    def meet(batches):
+        """Every known entity with every word of its document."""
+        wanted = np.unpackbits(known).view(bool)
+        for batch in slices(batches):
+            rows = [t or "" for t in batch.column("text").to_pylist()]
+            spans, held = _entities(rows)
+            held = [np.array(h, np.int64) for h in held]
+            held = [h[wanted[_places(h)]] for h in held]
+            mine = [i for i, h in enumerate(held) if len(h)]
+            words, edges, _ = _words(pa.array([_blanked(rows[i], spans[i]) for i in mine], pa.string()))
+            keys, out, n = batch.column("text_key").to_pylist(), [], 0
+            for j, i in enumerate(mine):
+                names = np.unique(words[edges[j]:edges[j + 1]]).view(np.int64)
+                for e in held[i]:
+                    out.append((np.full(len(names), e), names, np.full(len(names), keys[i])))
+                    n += len(names)
+                    if n > MOST_ROWS:
+                        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["e", "t", "text_key"])
+                        out, n = [], 0
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["e", "t", "text_key"])
+
+    together = staged(texts.select("text_key", "text").mapInArrow(meet, "e long, t long, text_key long")
+                      .groupBy("e", "t", "text_key").agg(F.count("*").alias("n")).groupBy("e", "t").agg(F.sum("n").alias("both"), F.count("*").alias("texts"))
+                      .where(F.col("texts") >= support).select("e", "t", "both"), "personal_terms")
+    candidates = _bitmap(together, "t")
+
+    def count(batches):
+        """In how many documents each candidate word stands."""
+        wanted = np.unpackbits(candidates).view(bool)
+        for batch in slices(batches):
+            words, edges, _ = _words(batch.column("text"))
+            keep = wanted[_places(words)]
+            words, doc = words[keep], np.repeat(np.arange(batch.num_rows), np.diff(edges))[keep]
+            order = np.argsort(words, kind="stable")
+            words, doc = words[order], doc[order]
+            first = np.ones(len(words), dtype=bool)
+            first[1:] = (words[1:] != words[:-1]) | (doc[1:] != doc[:-1])
+            names, n = np.unique(words[first], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(n.astype(np.int64))], ["t", "n"])
+
+    counts = texts.select("text").mapInArrow(count, "t long, n long").groupBy("t").agg(F.sum("n").alias("n"))
+    # An entity that all documents hold has no information to reveal.
+    reveals = F.log(F.col("both") / F.col("n")) >= (threshold - 1) * F.log(F.lit(float(total)) / F.col("times"))
+    telling = staged(together.join(counts, "t").join(entities, "e").where((F.col("times") < total) & reveals).select("e", "t"), "personal_telling")
+    revealing = _bitmap(telling, "t")
+    if not revealing.any():
+        return None
+
+    def mark(batches):
+        """Every place of a revealing word, with the entities of its document."""
+        wanted = np.unpackbits(revealing).view(bool)
+        for batch in slices(batches):
+            words, edges, _ = _words(batch.column("text"))
+            hits = np.searchsorted(edges, np.flatnonzero(wanted[_places(words)]), side="right") - 1
+            batch = batch.take(pa.array(np.unique(hits)))
+            rows = batch.column("text").to_pylist()
+            spans, held = _entities(rows)
+            rows = [_blanked(t, s) for t, s in zip(rows, spans)]
+            words, edges, starts = _words(pa.array(rows, pa.string()))
+            ids, keys, out = batch.column("doc_id").to_pylist(), batch.column("text_key").to_pylist(), []
+            for i, text in enumerate(rows):
+                if held[i]:
+                    raw, at, done = text.encode(), 0, 0
+                    for w in edges[i] + np.flatnonzero(wanted[_places(words[edges[i]:edges[i + 1]])]):
+                        at, done = at + len(raw[done:starts[w]].decode()), int(starts[w])
+                        out.append((ids[i], keys[i], int(words[w:w + 1].view(np.int64)[0]), held[i], at, _WORD.match(text, at).end()))
+            if out:
+                kinds = [pa.int64()] * 3 + [pa.list_(pa.int64())] + [pa.int32()] * 2
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], ["doc_id", "text_key", "t", "held", "start", "end"])
+
+    places = texts.mapInArrow(mark, "doc_id long, text_key long, t long, held array<long>, start int, end int")
+    return places.join(telling, "t").where(F.array_contains("held", F.col("e"))).groupBy("doc_id", "text_key").agg(
+        F.array_sort(F.collect_set(F.struct("start", F.lit(4).alias("kind"), "end"))).alias("terms"))
+
+
 def revealing_spans(docs: DataFrame, threshold: float = 0.9, support: int = 3) -> DataFrame:
     """``doc_id, text_key, spans, terms``: personal data by form, and the words that reveal it.
 
@@ -100,52 +209,18 @@ def revealing_spans(docs: DataFrame, threshold: float = 0.9, support: int = 3) -
     """
     def scan(batches):
         for batch in slices(batches):
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            spans = [find_spans(t) for t in texts]
-            near = [_near(t, s) if s else [] for t, s in zip(texts, spans)]
-            every = [n for x in near for n in x]
-            values = word_hashes(pa.array([re.sub(r"\s", "", n[0]) for n in every], pa.string()))[0].view(np.int64).tolist()
-            words = word_hashes(pa.array([n[1] for n in every], pa.string()))[0].view(np.int64).tolist()
-            meets = iter([{"e": e, "t": t, "start": n[2], "end": n[3]} for e, t, n in zip(values, words, every)])
+            spans, held = _entities([t or "" for t in batch.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_key"),
                  pa.array([[{"start": a, "kind": k, "end": b} for a, k, b in s] for s in spans], pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))),
-                 pa.array([[next(meets) for _ in x] for x in near], pa.list_(pa.struct([("e", pa.int64()), ("t", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])))],
-                ["doc_id", "text_key", "spans", "near"])
+                 pa.array(held, pa.list_(pa.int64()))],
+                ["doc_id", "text_key", "spans", "held"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
-    found = staged(texts.mapInArrow(scan, f"doc_id long, text_key long, spans {SPANS}, near array<struct<e:long,t:long,start:int,end:int>>"), "personal_spans")
-    near = found.where(F.size("near") > 0).select("doc_id", "text_key", F.inline("near"))
-    together = near.groupBy("e", "t").agg(F.count("*").alias("both"), F.countDistinct("text_key").alias("texts")).where(F.col("texts") >= support)
-    together = staged(together, "personal_terms")
-
-    bit = F.expr(f"cast(pmod(shiftrightunsigned(t, 20), {BITS}) as bigint)")
-    bits = together.select(bit.alias("bit")).groupBy(F.expr("bitmap_bucket_number(bit)").alias("n")).agg(F.expr("bitmap_construct_agg(bitmap_bit_position(bit))").alias("bits"))
-    marked = np.zeros(BITS, dtype=bool)
-    for r in bits.collect():  # at most BITS / 32768 rows of 4 KB
-        flags = np.unpackbits(np.frombuffer(bytes(r["bits"]), np.uint8), bitorder="little")
-        # Bucket n holds the values 32768 (n - 1) + 1 to 32768 n, and bucket 0 the value 0.
-        places = (r["n"] - 1) * len(flags) + np.flatnonzero(flags) + 1 if r["n"] else np.zeros(1, np.int64)
-        marked[places[places < BITS]] = True
-    packed = np.packbits(marked)
-
-    def count(batches):
-        wanted = np.unpackbits(packed).view(bool)
-        for batch in slices(batches):
-            words, _ = word_hashes(batch.column("text"))
-            names, n = np.unique(words[wanted[(words >> np.uint64(20)).astype(np.int64) % BITS]], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(n), pa.array([len(words)] + [0] * (len(n) - 1) if len(n) else [], pa.int64())], ["t", "n", "words"])
-
-    terms = None
-    if marked.any():
-        counts = staged(texts.select("text").mapInArrow(count, "t long, n long, words long").groupBy("t").agg(F.sum("n").alias("n"), F.sum("words").alias("words")), "personal_counts")
-        entities = near.groupBy("e").agg((F.count("*") / (2 * NEAR)).alias("times"))
-        total = float(counts.agg(F.sum("words")).first()[0] or 1)
-        given = F.least(F.col("both") / F.col("n"), F.lit(1.0))
-        revealed = 1 + F.log(given) / F.log(F.lit(total) / F.greatest("times", F.lit(1.0)))
-        telling = together.join(counts, "t").join(entities, "e").where(revealed >= threshold).select("e", "t")
-        terms = near.join(telling, ["e", "t"]).groupBy("doc_id", "text_key").agg(
-            F.array_sort(F.collect_set(F.struct("start", F.lit(4).alias("kind"), "end"))).alias("terms"))
+    found = staged(texts.mapInArrow(scan, f"doc_id long, text_key long, spans {SPANS}, held array<long>"), "personal_spans")
+    entities = staged(found.select("text_key", F.explode("held").alias("e")).groupBy("e").agg(
+        F.count("*").alias("times"), F.countDistinct("text_key").alias("texts")).where(F.col("texts") >= support).select("e", "times"), "personal_entities")
+    terms = _revealing_terms(texts, entities, found.count(), threshold, support)
     if terms is None:
         return found.select("doc_id", "text_key", "spans", F.array().cast(SPANS).alias("terms"))
     terms = terms.withColumnRenamed("doc_id", "d").withColumnRenamed("text_key", "k")
