@@ -20,22 +20,25 @@ from pyspark.sql import functions as F
 from lakestrata.llm.staging import staged
 
 VALUE = r"([A-Za-z0-9+/_-]{12,}={0,2})[^A-Za-z0-9]*$"
+#: A part of a word up to the end of its next long run; \G ties it to the part before, so a word is read once.
+PART = r"(?s)(\G.*?[A-Za-z0-9+/_-]{12,}={0,2}[^A-Za-z0-9]*)"
 LETTERS, CONTEXT_PLACES = 26, 128
 MEASURES = ("length", "digits", "capitals", "alternations", "case_changes", "variety", "coverage", "named")
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:
-    """``doc_id, path, word_no, before, finding, after``: every word that may hold a secret.
+    """``doc_id, path, word_no, part_no, before, finding, after``: every part of a word that may hold a secret.
 
-    ``docs`` has ``doc_id``, ``text`` and ``path``. Words are runs without ASCII white space, counted from 0. Null and
+    ``docs`` has ``doc_id``, ``text`` and ``path``. Words are runs without ASCII white space, counted from 0. A word with
+    several long runs, such as a line of JSON or a URL, is cut after each of them, and each part is a finding. Null and
     empty texts have no findings; a null path counts as empty.
     """
     words = docs.select("doc_id", F.coalesce("path", F.lit("")).alias("path"), F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+").alias("words"))
-    numbered = F.transform("words", lambda w, i: F.struct(i.alias("word_no"), w.alias("finding")))
-    flagged = F.filter(numbered, lambda x: (F.length(x["finding"]) >= 12) & x["finding"].rlike("[0-9]") & x["finding"].rlike(VALUE))
-    near = F.transform(flagged, lambda x: F.struct(
-        x["word_no"], F.coalesce(F.get("words", x["word_no"] - 1), F.lit("")).alias("before"), x["finding"],
-        F.coalesce(F.get("words", x["word_no"] + 1), F.lit("")).alias("after")))
+    numbered = F.transform("words", lambda w, i: F.struct(i.alias("word_no"), w.alias("word")))
+    flagged = F.filter(numbered, lambda x: (F.length(x["word"]) >= 12) & x["word"].rlike("[0-9]") & x["word"].rlike("[A-Za-z0-9+/_-]{12}"))
+    near = F.flatten(F.transform(flagged, lambda x: F.transform(F.regexp_extract_all(x["word"], F.lit(PART), F.lit(1)), lambda part, i: F.struct(
+        x["word_no"], i.alias("part_no"), F.coalesce(F.get("words", x["word_no"] - 1), F.lit("")).alias("before"), part.alias("finding"),
+        F.coalesce(F.get("words", x["word_no"] + 1), F.lit("")).alias("after")))))
     return words.select("doc_id", "path", near.alias("near")).where(F.size("near") > 0).select("doc_id", "path", F.inline("near"))
 
 
