@@ -95,16 +95,17 @@ class Neighbours:
         self.n = n
 
     def of(self, seed: int, unused: np.ndarray) -> list[int]:
-        """Unused neighbours of a document, best first."""
-        terms = self.asks[self.from_[seed]:self.from_[seed + 1]][:QUERY_TERMS]
-        spans = [slice(self.starts[t], self.starts[t + 1]) for t in terms]
-        if not spans:
-            return []
-        total = np.bincount(np.concatenate([self.doc[s] for s in spans]),
-                            np.concatenate([self.score[s] for s in spans]), minlength=self.n)
-        total[~unused] = 0
-        best = np.argsort(-total, kind="stable")[:64]
-        return best[total[best] > 0].tolist()
+        """Some unused neighbours of a document, best first; none only if no unused document shares a word with it."""
+        terms = self.asks[self.from_[seed]:self.from_[seed + 1]]
+        for at in range(0, len(terms), QUERY_TERMS):
+            spans = [slice(self.starts[t], self.starts[t + 1]) for t in terms[at:at + QUERY_TERMS]]
+            total = np.bincount(np.concatenate([self.doc[s] for s in spans]),
+                                np.concatenate([self.score[s] for s in spans]), minlength=self.n)
+            total[~unused] = 0
+            best = np.argsort(-total, kind="stable")[:64]
+            if total[best[0]] > 0:
+                return best[total[best] > 0].tolist()
+        return []
 
 
 def fill_windows(ids: list[np.ndarray], index: Neighbours, window: int) -> list[tuple[int, int, int, int, int]]:
@@ -116,7 +117,8 @@ def fill_windows(ids: list[np.ndarray], index: Neighbours, window: int) -> list[
         while queue and not unused[queue[-1]]:
             queue.pop()
         if not queue and seed is not None:
-            queue, seed = index.of(seed, unused)[::-1], None
+            queue = index.of(seed, unused)[::-1]
+            seed = seed if queue else None  # asked again while its window has room
         doc = queue.pop() if queue else next((d for d in order if unused[d]), None)
         if doc is None:
             return pieces
