@@ -7,8 +7,9 @@ information that the word reveals: 1 if the word occurs only together with the e
 Words above the threshold are removed as well, wherever they stand in the documents that hold the entity. A word
 needs ``support`` different documents with the entity, since a single meeting proves nothing.
 
-Scale: only entities with enough documents are paired with words. Which hashes matter is told to each further scan by a
-bitmap of fixed size; others that share a bit are dropped by the join that follows. No text is shuffled.
+Scale: only entities with enough documents are paired with words, and only with words rare enough to reveal them, so a
+page full of addresses stays cheap. Which hashes matter is told to each further scan by maps of fixed size; others that
+share a place are dropped by the join that follows. No text is shuffled.
 """
 
 from __future__ import annotations
@@ -20,11 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakestrata.llm.hash_filter import bitmap, greatest, places, unpacked
 from lakestrata.llm.staging import read_table, staged
 from lakestrata.llm.textops import slices, text_bytes, word_hashes, word_starts
 
 KINDS = ("email", "ip", "card", "phone", "term")
-BITS, MOST_ROWS = 1 << 24, 1 << 20
+MOST_ROWS = 1 << 20
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]*\Z")
 # The possessive run of digits is passed over whole when no address follows, so long numbers cost linear time.
@@ -99,87 +101,71 @@ def _blanked(text: str, spans: list[tuple[int, int, int]]) -> str:
     return "".join(out) + text[done:]
 
 
-def _places(hashes: np.ndarray) -> np.ndarray:
-    return (hashes.view(np.uint64) >> np.uint64(20)).astype(np.int64) % BITS
-
-
-def _bitmap(hashes: DataFrame, name: str) -> np.ndarray:
-    """A packed bitmap with a bit set for every hash in the column ``name``."""
-    bit = F.expr(f"cast(pmod(shiftrightunsigned({name}, 20), {BITS}) as bigint)")
-    bits = hashes.select(bit.alias("bit")).groupBy(F.expr("bitmap_bucket_number(bit)").alias("n")).agg(F.expr("bitmap_construct_agg(bitmap_bit_position(bit))").alias("bits"))
-    marked = np.zeros(BITS, dtype=bool)
-    for r in bits.collect():  # at most BITS / 32768 rows of 4 KB
-        flags = np.unpackbits(np.frombuffer(bytes(r["bits"]), np.uint8), bitorder="little")
-        # Bucket n holds the values 32768 (n - 1) + 1 to 32768 n, and bucket 0 the value 0.
-        places = (r["n"] - 1) * len(flags) + np.flatnonzero(flags) + 1 if r["n"] else np.zeros(1, np.int64)
-        marked[places[places < BITS]] = True
-    return np.packbits(marked)
-
-
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
 def _revealing_terms(texts: DataFrame, entities: DataFrame, total: int, threshold: float, support: int) -> DataFrame | None:
     """``doc_id, text_key, terms`` of the documents that hold an entity and words that reveal it."""
-    known = _bitmap(entities, "e")
-    if not known.any():
+    def count(batches):
+        """In how many documents of a slice each word stands."""
+        for batch in slices(batches):
+            words, edges, _ = _words(batch.column("text"))
+            doc = np.repeat(np.arange(batch.num_rows), np.diff(edges))
+            order = np.argsort(words, kind="stable")
+            words, doc = words[order], doc[order]
+            first = np.ones(len(words), dtype=bool)
+            first[1:] = (words[1:] != words[:-1]) | (doc[1:] != doc[:-1])
+            names, n = np.unique(words[first], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(n.astype(np.int64))], ["t", "n"])
+
+    # A word in n documents can reveal enough of an entity in ``times`` of them only if n is at most this bound. An
+    # entity that all documents hold has no information to reveal.
+    bound = F.col("times") * F.pow(F.lit(float(total)) / F.col("times"), F.lit(1 - threshold))
+    reach = greatest(entities.where(F.col("times") < total), "e", 1 + F.floor(F.log2(bound) + 1e-9))
+    if not reach.any():
         return None
+    counts = staged(texts.select("text").mapInArrow(count, "t long, n long").groupBy("t").agg(F.sum("n").alias("n")).where(
+        F.col("n").between(support, entities.agg(F.max(F.when(F.col("times") < total, bound))).first()[0] + 1e-6)), "personal_words")
+    rarity = greatest(counts, "t", 255 - F.floor(F.log2("n")))
 
     def meet(batches):
-        """Every known entity with every word of its document."""
-        wanted = np.unpackbits(known).view(bool)
+        """Every known entity with the words of its document that are rare enough to reveal it."""
         for batch in slices(batches):
             rows = [t or "" for t in batch.column("text").to_pylist()]
             spans, held = _entities(rows)
             held = [np.array(h, np.int64) for h in held]
-            held = [h[wanted[_places(h)]] for h in held]
+            held = [h[reach[places(h)] > 0] for h in held]
             mine = [i for i, h in enumerate(held) if len(h)]
             words, edges, _ = _words(pa.array([_blanked(rows[i], spans[i]) for i in mine], pa.string()))
             keys, out, n = batch.column("text_key").to_pylist(), [], 0
             for j, i in enumerate(mine):
                 names = np.unique(words[edges[j]:edges[j + 1]]).view(np.int64)
-                for e in held[i]:
-                    out.append((np.full(len(names), e), names, np.full(len(names), keys[i])))
-                    n += len(names)
+                size = 256 - rarity[places(names)].astype(np.int64)  # one more than the logarithm of the word's documents
+                for e, most in zip(held[i], reach[places(held[i])]):
+                    rare = names[size <= most]
+                    out.append((np.full(len(rare), e), rare, np.full(len(rare), keys[i])))
+                    n += len(rare)
                     if n > MOST_ROWS:
                         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["e", "t", "text_key"])
                         out, n = [], 0
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["e", "t", "text_key"])
 
-    together = staged(texts.select("text_key", "text").mapInArrow(meet, "e long, t long, text_key long")
-                      .groupBy("e", "t", "text_key").agg(F.count("*").alias("n")).groupBy("e", "t").agg(F.sum("n").alias("both"), F.count("*").alias("texts"))
-                      .where(F.col("texts") >= support).select("e", "t", "both"), "personal_terms")
-    candidates = _bitmap(together, "t")
-
-    def count(batches):
-        """In how many documents each candidate word stands."""
-        wanted = np.unpackbits(candidates).view(bool)
-        for batch in slices(batches):
-            words, edges, _ = _words(batch.column("text"))
-            keep = wanted[_places(words)]
-            words, doc = words[keep], np.repeat(np.arange(batch.num_rows), np.diff(edges))[keep]
-            order = np.argsort(words, kind="stable")
-            words, doc = words[order], doc[order]
-            first = np.ones(len(words), dtype=bool)
-            first[1:] = (words[1:] != words[:-1]) | (doc[1:] != doc[:-1])
-            names, n = np.unique(words[first], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(n.astype(np.int64))], ["t", "n"])
-
-    counts = texts.select("text").mapInArrow(count, "t long, n long").groupBy("t").agg(F.sum("n").alias("n"))
-    # An entity that all documents hold has no information to reveal.
+    together = (texts.select("text_key", "text").mapInArrow(meet, "e long, t long, text_key long")
+                .groupBy("e", "t", "text_key").agg(F.count("*").alias("n")).groupBy("e", "t").agg(F.sum("n").alias("both"), F.count("*").alias("texts"))
+                .where(F.col("texts") >= support).select("e", "t", "both"))
     reveals = F.log(F.col("both") / F.col("n")) >= (threshold - 1) * F.log(F.lit(float(total)) / F.col("times"))
     telling = staged(together.join(counts, "t").join(entities, "e").where((F.col("times") < total) & reveals).select("e", "t"), "personal_telling")
-    revealing = _bitmap(telling, "t")
+    revealing = bitmap(telling, "t")
     if not revealing.any():
         return None
 
     def mark(batches):
         """Every place of a revealing word, with the entities of its document."""
-        wanted = np.unpackbits(revealing).view(bool)
+        wanted = unpacked(revealing)
         for batch in slices(batches):
             words, edges, _ = _words(batch.column("text"))
-            hits = np.searchsorted(edges, np.flatnonzero(wanted[_places(words)]), side="right") - 1
+            hits = np.searchsorted(edges, np.flatnonzero(wanted[places(words)]), side="right") - 1
             batch = batch.take(pa.array(np.unique(hits)))
             rows = batch.column("text").to_pylist()
             spans, held = _entities(rows)
@@ -189,15 +175,15 @@ def _revealing_terms(texts: DataFrame, entities: DataFrame, total: int, threshol
             for i, text in enumerate(rows):
                 if held[i]:
                     raw, at, done = text.encode(), 0, 0
-                    for w in edges[i] + np.flatnonzero(wanted[_places(words[edges[i]:edges[i + 1]])]):
+                    for w in edges[i] + np.flatnonzero(wanted[places(words[edges[i]:edges[i + 1]])]):
                         at, done = at + len(raw[done:starts[w]].decode()), int(starts[w])
                         out.append((ids[i], keys[i], int(words[w:w + 1].view(np.int64)[0]), held[i], at, _WORD.match(text, at).end()))
             if out:
                 kinds = [pa.int64()] * 3 + [pa.list_(pa.int64())] + [pa.int32()] * 2
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], ["doc_id", "text_key", "t", "held", "start", "end"])
 
-    places = texts.mapInArrow(mark, "doc_id long, text_key long, t long, held array<long>, start int, end int")
-    return places.join(telling, "t").where(F.array_contains("held", F.col("e"))).groupBy("doc_id", "text_key").agg(
+    marked = texts.mapInArrow(mark, "doc_id long, text_key long, t long, held array<long>, start int, end int")
+    return marked.join(telling, "t").where(F.array_contains("held", F.col("e"))).groupBy("doc_id", "text_key").agg(
         F.array_sort(F.collect_set(F.struct("start", F.lit(4).alias("kind"), "end"))).alias("terms"))
 
 
