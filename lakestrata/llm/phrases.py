@@ -114,9 +114,20 @@ def count_pairs(left: np.ndarray, right: np.ndarray, ranked: np.ndarray) -> tupl
     return names[a], names[b], n.astype(np.int64)
 
 
+def _commonest(known: DataFrame) -> np.ndarray:
+    """The commonest symbols in order, at most ``NUMBERED``: as many classes of like frequency as fit whole."""
+    step = F.floor(8 * F.log2("a"))
+    sizes = known.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect()  # at most 8 for each doubling
+    fitting = np.cumsum([r["count"] for r in sizes]) <= NUMBERED
+    if not fitting.any():
+        return np.zeros(0, np.uint64)
+    top = known.where(step >= sizes[int(fitting.sum()) - 1]["step"]).select("symbol", "a").toPandas().sort_values(["a", "symbol"], ascending=[False, True])
+    return top["symbol"].to_numpy(np.int64).view(np.uint64)
+
+
 def _longer_phrases(texts: DataFrame, known: DataFrame, width: int, least: int) -> DataFrame:
     """The frequent phrases of ``width + 1`` words, from the frequent ones of ``width`` words."""
-    ranked = known.orderBy(F.desc("a"), "symbol").limit(NUMBERED).select("symbol").toPandas()["symbol"].to_numpy(np.int64).view(np.uint64)
+    ranked = _commonest(known)
     marked = bitmap(known, "symbol")
 
     def count(batches):
