@@ -7,13 +7,15 @@ apart in one catalog; reports name schemas by their layer.
 
 from __future__ import annotations
 
+import contextlib
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestrata.lake.spec import DIGEST, LAYER_COMMENTS, TableSpec
-from lakestrata.workspace import new_run_folder, run_tag
+from lakestrata.workspace import new_run_folder, remove_folder, run_tag
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -53,6 +55,22 @@ class Lake:
         """A new folder for intermediate files of this lake."""
         return new_folder(f"{self.root}/_scratch/{what}")
 
+    @contextlib.contextmanager
+    def staging(self) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+        """A function that writes a DataFrame once and reads it back; the copies are removed when the block ends."""
+        made = []
+
+        def stage(df: DataFrame, what: str) -> DataFrame:
+            made.append(self.scratch(what))
+            df.write.parquet(made[-1])
+            return self.spark.read.schema(df.schema).parquet(made[-1])
+
+        try:
+            yield stage
+        finally:
+            for path in made:
+                remove_folder(self.spark, path)
+
     @property
     def history_path(self) -> str:
         return f"{self.root}/_history"

@@ -130,6 +130,28 @@ BRONZE_RATINGS = TableSpec(
     properties={"description": "Ratings as loaded, one row per line of a ratings file."},
 )
 
+#: Silver and gold rows lie in partitions of whole movies, so a change to some movies rewrites only theirs. Raise the number
+#: with the data, so that a partition stays a few gigabytes.
+MOVIE_BUCKETS = 32
+_MOVIE_BUCKET = ColumnSpec("movie_bucket", "INT", generated=f"pmod(hash(movieId), {MOVIE_BUCKETS})", comment="Partition of the movie.")
+_EVENT = (ColumnSpec("timestamp_event", "INT", comment="Event time, epoch seconds."), ColumnSpec("event_time", "TIMESTAMP"))
+
+SILVER_TAGS = TableSpec(
+    layer="silver", name="tags", partitioned_by=("movie_bucket",), comment="Complete tags, trimmed, each once.",
+    columns=(ColumnSpec("userId", "INT"), ColumnSpec("movieId", "INT"), ColumnSpec("tag", "STRING"), *_EVENT, _MOVIE_BUCKET))
+
+SILVER_RATINGS = TableSpec(
+    layer="silver", name="ratings", partitioned_by=("movie_bucket",), comment="The current valid rating of each user and movie.",
+    columns=(ColumnSpec("userId", "INT"), ColumnSpec("movieId", "INT"), ColumnSpec("rating", "FLOAT"), *_EVENT,
+             ColumnSpec("ratings_seen", "BIGINT"), _MOVIE_BUCKET))
+
+GOLD_MOVIE_STATS = TableSpec(
+    layer="gold", name="movie_stats", partitioned_by=("movie_bucket",), comment="Ratings and tags of each movie.",
+    columns=(ColumnSpec("movieId", "INT"), ColumnSpec("rating_count", "BIGINT"), ColumnSpec("mean_rating", "DOUBLE"),
+             ColumnSpec("tag_count", "BIGINT"), ColumnSpec("tagging_users", "BIGINT"),
+             ColumnSpec("refreshed_at", "TIMESTAMP", comment="Time of the last refresh that computed the row anew; null since the full build."),
+             _MOVIE_BUCKET))
+
 # Column comments of the lake's layers, given when the schemas are created.
 LAYER_COMMENTS = {
     "bronze": "Raw data as it lands, stamped with its load time.",

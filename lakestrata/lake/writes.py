@@ -17,6 +17,7 @@ same results can be written to a transactional format instead.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -34,7 +35,7 @@ from lakestrata.operators.changes import (
     shape_inserts,
     update_where,
 )
-from lakestrata.workspace import count_data_files, path_exists, session_conf
+from lakestrata.workspace import count_data_files, path_exists, reserve_numbers, session_conf
 
 HISTORY_SCHEMA = ("table_name string, version bigint, operation string, rows_inserted bigint, "
                   "rows_updated bigint, rows_deleted bigint, ts timestamp")
@@ -145,18 +146,15 @@ def _history_folder(lake: Lake, spec: TableSpec) -> str:
 
 def record(lake: Lake, spec: TableSpec, operation: str, result: WriteResult,
            ts: dt.datetime | None = None) -> None:
-    """Append one audit row for a committed write; versions count from 0 per table.
-
-    Each commit adds exactly one file to the table's history folder, so the next version is the
-    number of files already there, read from a listing rather than a scan.
-    """
-    spark = lake.spark
-    folder = _history_folder(lake, spec)
-    version = count_data_files(spark, folder)
-    now = ts or dt.datetime.now(dt.timezone.utc)
-    row = [(f"{spec.layer}.{spec.name}", version, operation, result.rows_inserted, result.rows_updated,
-            result.rows_deleted, now)]
-    spark.createDataFrame(row, HISTORY_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    """Append one audit row for a committed write; versions count from 0 per table and are never shared."""
+    spark, folder = lake.spark, _history_folder(lake, spec)
+    versions = f"{lake.history_path}/_versions/{spec.layer}.{spec.name}"
+    version = reserve_numbers(spark, versions, 1, count_data_files(spark, folder))
+    values = (f"{spec.layer}.{spec.name}", version, operation, result.rows_inserted, result.rows_updated,
+              result.rows_deleted, ts or dt.datetime.now(dt.timezone.utc))
+    names = [field.split() for field in HISTORY_SCHEMA.split(", ")]
+    row = spark.range(0, 1, 1, 1).select(*[F.lit(v).cast(kind).alias(name) for v, (name, kind) in zip(values, names)])
+    row.write.mode("append").parquet(folder)
 
 
 def history(lake: Lake, spec: TableSpec, limit: int | None = None) -> DataFrame:
@@ -214,12 +212,13 @@ def merge_rows(lake: Lake, spec: TableSpec, source: DataFrame, keys: list[str],
     by two or more source rows. Rewrites only the partitions holding matched rows and those that
     receive inserted rows.
     """
-    def stage(df: DataFrame, name: str) -> DataFrame:
-        path = lake.scratch(f"{spec.name}_merge_{name}")
-        df.write.parquet(path)
-        return lake.spark.read.parquet(path)
+    with lake.staging() as stage:
+        return _merge_staged(lake, spec, stage(source, f"{spec.name}_merge_source"), keys, set_on_match, insert_values, stage)
+
 
-    target, source = lake.table(spec), stage(source, "source")
+def _merge_staged(lake: Lake, spec: TableSpec, source: DataFrame, keys: list[str], set_on_match: dict[str, str | Column],
+                  insert_values: dict[str, str | Column], stage: Callable[[DataFrame, str], DataFrame]) -> WriteResult:
+    target = lake.table(spec)
     # One pass over the target's keys: source keys are counted first, then joined to the target's
     # keys and partition values. The matched keys are staged (bounded by the source's matches) and
     # give the touched partitions, any target row matched twice, and, by an anti join against the
@@ -228,7 +227,7 @@ def merge_rows(lake: Lake, spec: TableSpec, source: DataFrame, keys: list[str],
     key_counts = source.filter(complete_key).groupBy(*keys).agg(F.count(F.lit(1)).alias("_sources"))
     matched = stage(target.select(*keys, *spec.partitioned_by).join(key_counts, keys)
                     .groupBy(*keys, *spec.partitioned_by)
-                    .agg(F.max("_sources").alias("_sources"), F.count(F.lit(1)).alias("_rows")), "matches")
+                    .agg(F.max("_sources").alias("_sources"), F.count(F.lit(1)).alias("_rows")), f"{spec.name}_merge_matches")
     per_partition = matched.groupBy(*spec.partitioned_by).agg(
         F.max("_sources").alias("_most"), F.sum("_rows").alias("_rows")).collect()
     if any(r["_most"] > 1 for r in per_partition):
@@ -238,7 +237,7 @@ def merge_rows(lake: Lake, spec: TableSpec, source: DataFrame, keys: list[str],
     touched = {tuple(r[c] for c in spec.partitioned_by) for r in per_partition}
     matched_keys = matched.select(*keys).distinct()
     unmatched = source.join(matched_keys, key_condition(source, matched_keys, keys), "left_anti")
-    inserts = stage(complete(spec, shape_inserts(unmatched, insert_values)), "inserts")
+    inserts = stage(complete(spec, shape_inserts(unmatched, insert_values)), f"{spec.name}_merge_inserts")
     added = rows_by_partition(spec, inserts)
     result = WriteResult(rows_inserted=sum(added.values()), rows_updated=sum(int(r["_rows"]) for r in per_partition))
     affected = sorted(touched | set(added))

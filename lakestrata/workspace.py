@@ -11,6 +11,7 @@ import contextlib
 import uuid
 from collections.abc import Iterator
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -64,6 +65,45 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made in this run."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+def reserve_numbers(spark: SparkSession, state: str, n: int, initial: int = 0) -> int:
+    """Reserve the ``n`` numbers after the last one reserved, and return that last one (``initial`` at first).
+
+    Each reservation is a file in the folder ``state``, named after the number it follows, which holds its own last number.
+    It is written aside and moved into place, which fails if another run was faster; then the next numbers are tried. So
+    runs at the same time never share a number, on file systems that move files atomically.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop = jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(state)
+    files = hadoop.FileContext.getFileContext(folder.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(folder)
+    while True:
+        taken = [int(name[6:]) for st in fs.listStatus(folder) if (name := st.getPath().getName()).startswith("after-")]
+        last = initial
+        if taken:
+            stream = fs.open(hadoop.Path(folder, f"after-{max(taken):020d}"))
+            last = int(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+            stream.close()
+        aside = hadoop.Path(folder, f"_new-{uuid.uuid4().hex}")
+        out = fs.create(aside, False)
+        out.write(str(last + n).encode())
+        out.close()
+        try:
+            files.rename(aside, hadoop.Path(folder, f"after-{last:020d}"), spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0))
+            return last
+        except Py4JJavaError as e:
+            fs.delete(aside, False)
+            if e.java_exception.getClass().getSimpleName() != "FileAlreadyExistsException":
+                raise
+
+
 def utc_job(job):
     """Run a job with the session time zone set to UTC, then restore the caller's zone.
 
