@@ -2,8 +2,10 @@
 
 Posts are landed by a checkpointed stream into a text sink, one JSON object per line, so a newline
 inside a post stays escaped within its line. Each micro-batch writes a folder of its own and replaces it when
-replayed, so a restart neither loses nor repeats a post. A redelivered copy equals the first, so it is
-looked for only among posts landed for the same day of receipt, however late it comes.
+replayed, so a restart neither loses nor repeats a post.
+
+A redelivered copy may come in any later batch. So the ids of landed posts are kept apart from the texts, in hash buckets:
+a batch looks its posts up in the buckets they fall into and never reads a text again.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ POST_COLUMNS = ["post_id", "posted_at", "author", "lang", "text", "received_at"]
 POST_SCHEMA = ("post_id bigint, posted_at timestamp, author string, lang string, text string, "
                "received_at timestamp")
 RECORDS_PER_FILE = 10_000
+ID_BUCKETS = 16
 # Instants are written with microseconds and their zone, so they read back unchanged.
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -30,20 +33,28 @@ def matching_posts(posts: DataFrame, keywords: list[str] = FEED_KEYWORDS) -> Dat
     return posts.filter(mentions_any(F.col("text"), keywords))
 
 
+def _index(out: str) -> str:
+    return f"{out}_ids"
+
+
 def _land_batch(batch: DataFrame, number: int, out: str, records_per_file: int) -> None:
     """Write one micro-batch's posts that no other batch has landed, replacing an earlier try of this batch."""
-    spark = batch.sparkSession
-    day = F.coalesce(F.to_date("received_at").cast("string"), F.lit("none"))
-    posts = batch.dropDuplicates(["post_id"]).withColumn("day", day)
-    days = [r["day"] for r in posts.select("day").distinct().collect()]  # one row per day of receipt in the batch
-    if number and path_exists(spark, out):
-        landed = (spark.read.schema("value string, batch bigint, day string").text(out)
-                  .where((F.col("batch") != number) & F.col("day").isin(days))
-                  .select(F.get_json_object("value", "$.post_id").cast("bigint").alias("post_id")))
-        posts = posts.join(landed, "post_id", "left_anti")
-    lines = posts.select(F.to_json(F.struct(*POST_COLUMNS), JSON_OPTIONS).alias("value"), "day")
-    (lines.hint("rebalance", "day").write.mode("overwrite").partitionBy("day")
-     .option("maxRecordsPerFile", str(records_per_file)).text(f"{out}/batch={number}"))
+    spark, bucket = batch.sparkSession, F.expr(f"pmod(hash(post_id), {ID_BUCKETS})")
+    posts = batch.dropDuplicates(["post_id"]).withColumn("bucket", bucket).persist()
+    try:
+        buckets = [r["bucket"] for r in posts.select("bucket").distinct().collect()]  # at most ID_BUCKETS
+        fresh = posts
+        if number and path_exists(spark, _index(out)):
+            landed = (spark.read.schema("post_id bigint, batch bigint, bucket int").parquet(_index(out))
+                      .where((F.col("batch") != number) & F.col("bucket").isin(buckets)))
+            fresh = posts.join(landed, ["bucket", "post_id"], "left_anti")
+        lines = fresh.select(F.to_json(F.struct(*POST_COLUMNS), JSON_OPTIONS).alias("value"))
+        lines.hint("rebalance").write.mode("overwrite").option("maxRecordsPerFile", str(records_per_file)).text(f"{out}/batch={number}")
+        # Ids that were landed before are written again with this batch, which changes nothing and saves a second look.
+        ids = posts.select("post_id", "bucket").hint("rebalance", "bucket")
+        ids.write.mode("overwrite").partitionBy("bucket").parquet(f"{_index(out)}/batch={number}")
+    finally:
+        posts.unpersist()
 
 
 def land_posts(posts: DataFrame, out: str, checkpoint: str, records_per_file: int = RECORDS_PER_FILE) -> None:
@@ -55,7 +66,7 @@ def land_posts(posts: DataFrame, out: str, checkpoint: str, records_per_file: in
 
 def read_landed_posts(spark: SparkSession, out: str) -> DataFrame:
     """The landed posts read back from their JSON lines."""
-    lines = spark.read.schema("value string, batch bigint, day string").text(out)
+    lines = spark.read.schema("value string, batch bigint").text(out)
     return lines.select(F.from_json("value", POST_SCHEMA, JSON_OPTIONS).alias("p")).select("p.*")
 
 
