@@ -122,12 +122,25 @@ def rewrite_partitions(lake: Lake, spec: TableSpec, new_rows: DataFrame, affecte
     with session_conf(lake.spark, settings):
         rows.write.insertInto(lake.table_name(spec), overwrite=True)
     present = {tuple(p) for p in obs.get["parts"]}
-    emptied = [p for p in affected if tuple(p) not in present]
-    if emptied:
+    _drop(lake, spec, [p for p in affected if tuple(p) not in present])
+    record(lake, spec, operation, result)
+    return result
+
+
+def _drop(lake: Lake, spec: TableSpec, parts: list[tuple]) -> None:
+    if parts:
         specs = ", ".join("PARTITION (" + ", ".join(f"`{c}` = {_partition_literal(v)}"
-                                                     for c, v in zip(spec.partitioned_by, p)) + ")" for p in emptied)
+                                                     for c, v in zip(spec.partitioned_by, p)) + ")" for p in parts)
         lake.spark.sql(f"ALTER TABLE {lake.table_name(spec)} DROP IF EXISTS {specs}")
-    record(lake, spec, operation, result)
+
+
+def drop_partitions(lake: Lake, spec: TableSpec, predicate: Column) -> WriteResult:
+    """Delete whole partitions, chosen by a ``predicate`` on the partition columns; no row is read, only file footers."""
+    hits = rows_by_partition(spec, lake.table(spec).filter(predicate))
+    result = WriteResult(rows_deleted=sum(hits.values()))
+    if hits:
+        _drop(lake, spec, list(hits))
+        record(lake, spec, "DELETE", result)
     return result
 
 

@@ -7,6 +7,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakestrata.lake.catalog import Lake, describe_columns, describe_path, table_detail
 from lakestrata.lake.compaction import TARGET_FILE_BYTES, compact, partition_files, sized_append
@@ -72,18 +73,19 @@ def table_detail_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def register_external(lake: Lake, spec: TableSpec, layer: str = "external") -> str:
-    """Register a second, external route to a lake table's files, if absent, and discover its partitions.
+    """Register a second, external route to a lake table's files, if absent.
 
-    Readers get a view, which refuses writes; changes go through the lake table. The external table
-    behind the view has the name's suffix ``_files``.
+    It is a view over the files by their path, with the table's declared columns. Partitions are discovered at each read,
+    and no table stands behind the name that could be written to. A file without rows keeps the columns readable while the
+    table is empty.
     """
     lake.create_layers((layer,))
+    stored = StructType([f for f in lake.table(spec).schema if f.name not in spec.partitioned_by])
+    nowhere = "/".join([lake.table_path(spec), *[f"{c}=__HIVE_DEFAULT_PARTITION__" for c in spec.partitioned_by]])
+    lake.spark.createDataFrame([], stored).write.mode("append").parquet(nowhere)
     name = lake.table_name(layer, spec.name)
-    files = lake.table_name(layer, f"{spec.name}_files")
-    external = TableSpec(layer, f"{spec.name}_files", spec.columns, spec.partitioned_by, spec.comment)
-    lake.spark.sql(external.ddl(files) + f" LOCATION '{lake.table_path(spec)}'")
-    lake.spark.catalog.recoverPartitions(files)
-    lake.spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS SELECT * FROM {files}")
+    columns = ", ".join(f"CAST(`{c.name}` AS {c.type}) AS `{c.name}`" for c in spec.columns)
+    lake.spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS SELECT {columns} FROM parquet.`{lake.table_path(spec)}`")
     return name
 
 
@@ -98,9 +100,6 @@ def external_table_routes(spark: SparkSession, folder: str) -> DataFrame:
     def counts() -> dict[tuple[str, str], int]:
         out = {}
         for k, s in specs.items():
-            files = lake.table_name("external", f"{s.name}_files")
-            spark.sql(f"REFRESH TABLE {files}")
-            spark.catalog.recoverPartitions(files)
             out[(k, "name")] = spark.table(lake.table_name(s)).count()
             out[(k, "path")] = path_scan(spark, lake.table_path(s)).count()
             out[(k, "external")] = spark.table(externals[k]).count()

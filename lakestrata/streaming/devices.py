@@ -13,7 +13,7 @@ from lakestrata.functions.text import utf8_text
 from lakestrata.lake.catalog import new_folder
 from lakestrata.sources.files import read_input
 from lakestrata.streaming.sources import file_stream, run_available
-from lakestrata.workspace import new_run_folder, utc_job
+from lakestrata.workspace import new_run_folder, session_conf, utc_job
 
 PAYLOAD_COLUMNS = ["flow_id", "received_at", "topic", "qos", "duplicate", "payload"]
 # The reading's time: an ISO instant with milliseconds and a Z zone.
@@ -55,16 +55,20 @@ def _json_type(doc: Column, path: str) -> Column:
 def parse_payloads(df: DataFrame) -> DataFrame:
     """Typed readings: device, event_time, temp and hum, with ``valid`` false for unusable payloads."""
     text = utf8_text(F.col("payload"))
-    # Within brackets, text after the object is an error and a second object a second element.
-    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    doc = F.when(F.variant_get(whole, "$[1]", "variant").isNull(), F.variant_get(whole, "$[0]", "variant"))
+    # A mark that the text cannot know of stands behind it in one array, so anything but one whole value shifts or hides it.
+    mark = F.xxhash64("payload")
+    with session_conf(df.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):  # the last of equal keys counts
+        df = df.select("flow_id", "payload", "received_at", F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]"))).alias("_whole"))
+    second, third = (F.variant_get("_whole", f"$[{i}]", "variant") for i in (1, 2))
+    one = (F.try_variant_get("_whole", "$[1]", "bigint") == mark) & second.isNotNull() & third.isNull()
+    doc = F.when(one, F.variant_get("_whole", "$[0]", "variant"))
     is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT<"), F.lit(False))
     device = F.when(_json_type(doc, "$.device") == "STRING", F.variant_get(doc, "$.device", "string"))
     ts_text = F.when(_json_type(doc, "$.ts") == "STRING", F.variant_get(doc, "$.ts", "string"))
     event_time = F.when(ts_text.rlike(TS_TEXT), F.try_to_timestamp(ts_text, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSX")))
     temp = F.when(_json_type(doc, "$.temp").rlike(NUMBER_TYPES), F.variant_get(doc, "$.temp", "double"))
     # The variant type drops trailing zeros, so only the number's own text tells 45 from 45.0.
-    is_integer = _json_type(doc, "$.hum").rlike(INTEGER_TYPES) & F.get_json_object(text, "$.hum").rlike(r"^-?[0-9]+\z")
+    is_integer = _json_type(doc, "$.hum").rlike(INTEGER_TYPES) & F.from_json(text, "hum string")["hum"].rlike(r"^-?[0-9]+\z")
     hum = F.when(is_integer, F.try_variant_get(doc, "$.hum", "int"))
     parsed = df.select("flow_id", "payload", "received_at", is_object.alias("_obj"), device.alias("device"),
                        event_time.alias("event_time"), temp.alias("temp"), hum.alias("hum"))

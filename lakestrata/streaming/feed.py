@@ -10,12 +10,16 @@ a batch looks its posts up in the buckets they fall into and never reads a text
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestrata.functions.text import FEED_KEYWORDS, mentioned_words, mentions_any
 from lakestrata.lake.catalog import new_folder
+from lakestrata.operators.identity import number_rows
 from lakestrata.sources.files import read_input
+from lakestrata.streaming.messages import publish
 from lakestrata.streaming.sources import file_stream, run_available
 from lakestrata.workspace import new_run_folder, path_exists, utc_job
 
@@ -139,3 +143,44 @@ SELECT day, count(*) AS posts, avg(micros) / 1e6 AS mean_delay_seconds, max(dela
        count(*) FILTER (WHERE delay > 86400) AS late_posts
 FROM d GROUP BY day
 """
+
+
+POST_TIME = "yyyy/MM/dd HH:mm:ss:SSS"
+TOPIC_PARTITIONS = 3
+
+
+def post_messages(posts: DataFrame, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
+    """One message without key per post, as bytes, dealt evenly over a topic's partitions in the order of post ids.
+
+    The value is a JSON object of the post's columns, nulls included. Offsets count from 0 in each partition, for a new topic.
+    """
+    times = ("posted_at", "received_at")
+    fields = [F.date_format(c, POST_TIME).alias(c) if c in times else F.col(c) for c in POST_COLUMNS]
+    once = number_rows(posts.dropDuplicates(["post_id"]).select(*POST_COLUMNS), [F.col("post_id")], "_n", start=0)
+    value = F.encode(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}), "UTF-8")
+    return once.select((F.col("_n") % partitions).cast("int").alias("partition"), F.expr(f"_n div {partitions}").alias("offset"),
+                       F.lit(None).cast("binary").alias("key"), value.alias("value"))
+
+
+def read_post_messages(records: DataFrame) -> DataFrame:
+    """The posts held by a topic's messages, in their types, with each message's place and key."""
+    row = F.from_json(F.decode("value", "UTF-8"), "post_id bigint, posted_at string, author string, lang string, text string, received_at string")
+    fields = [F.to_timestamp(F.col(f"post.{c}"), POST_TIME).alias(c) if c.endswith("_at") else F.col(f"post.{c}") for c in POST_COLUMNS]
+    return records.select("partition", "offset", F.decode("key", "UTF-8").alias("message_key"), row.alias("post")).select(
+        "partition", "offset", "message_key", *fields)
+
+
+@utc_job
+def publish_unkeyed_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every post to a new topic drop, log how many messages were delivered and read the topic back."""
+    topic = f"{new_run_folder(spark, 'publish_unkeyed_messages')}/posts"
+    delivered = publish(post_messages(read_input(spark, folder, "feed_posts")), "posts", topic)
+    logging.getLogger(__name__).info("delivered %d messages to %s", delivered, topic)
+    return read_post_messages(spark.read.parquet(topic))
+
+
+# A broker is free to choose a message's place, so the SQL states only the rest.
+PUBLISHED_POSTS_SQL = """
+SELECT DISTINCT NULL::VARCHAR AS message_key, post_id, date_trunc('milliseconds', posted_at) AS posted_at, author, lang, text,
+       date_trunc('milliseconds', received_at) AS received_at FROM feed_posts
+"""

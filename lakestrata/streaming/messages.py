@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from lakestrata.functions.text import is_valid_utf8, utf8_text
 from lakestrata.lake.catalog import Lake
 from lakestrata.lake.spec import ColumnSpec, TableSpec
-from lakestrata.lake.writes import append, delete_rows
+from lakestrata.lake.writes import append, delete_rows, drop_partitions
 from lakestrata.sources.files import read_input
 from lakestrata.streaming.sources import file_stream, run_available
-from lakestrata.workspace import utc_job
+from lakestrata.workspace import path_exists, utc_job
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
@@ -80,29 +80,45 @@ def offset_ranges_filter(ranges: list) -> F.Column:
     return reduce(lambda a, b: a | b, terms) if terms else F.lit(False)
 
 
-def land_batch(lake: Lake, spec: TableSpec, batch: DataFrame) -> int:
+RANGE_SCHEMA = "topic string, partition int, lo bigint, hi bigint, batch bigint"
+
+
+def land_batch(lake: Lake, spec: TableSpec, batch: DataFrame, ranges_path: str, number: int) -> int:
     """Insert a micro-batch's records whose (topic, partition, offset) the table does not hold yet.
 
-    The table is partitioned by topic and topic partition, so the check reads only the folders of
-    the batch's own topic partitions, and within them only files whose offset statistics overlap.
+    The offset ranges of every batch are kept in ``ranges_path``, one row per topic partition. They are written before the
+    records, so a batch that is tried again finds its own. Records in new ranges, the usual case, are appended without a
+    look at the table; otherwise only the overlapping offsets of the batch's own topic partitions are read.
     """
-    records = batch.dropDuplicates(RECORD_KEY)
-    ranges = records.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-    ranges = ranges.collect()  # one row per topic partition in the batch
-    if not ranges:
-        return 0
-    lake.spark.catalog.refreshTable(lake.table_name(spec))  # earlier batches were written by the stream's own session
-    held = lake.table(spec).filter(offset_ranges_filter(ranges)).select(*RECORD_KEY)
-    fresh = records.join(held, RECORD_KEY, "left_anti")
-    return append(lake, spec, fresh, operation="STREAMING UPDATE").rows_inserted
+    spark = lake.spark
+    records = batch.dropDuplicates(RECORD_KEY).persist()
+    try:
+        ranges = records.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+        ranges = ranges.collect()  # one row per topic partition in the batch
+        if not ranges:
+            return 0
+        mine, seen = spark.createDataFrame(ranges, "topic string, partition int, lo bigint, hi bigint"), []
+        if path_exists(spark, ranges_path):
+            landed = spark.read.schema(RANGE_SCHEMA).parquet(ranges_path).alias("r")
+            met = landed.join(F.broadcast(mine.alias("m")), F.expr("r.topic = m.topic AND r.partition = m.partition AND r.lo <= m.hi AND r.hi >= m.lo"))
+            seen = met.groupBy("m.topic", "m.partition").agg(F.min(F.greatest("r.lo", "m.lo")).alias("lo"),
+                                                             F.max(F.least("r.hi", "m.hi")).alias("hi")).collect()
+        mine.withColumn("batch", F.lit(number).cast("bigint")).coalesce(1).write.mode("append").parquet(ranges_path)
+        if seen:
+            spark.catalog.refreshTable(lake.table_name(spec))  # earlier batches were written by the stream's own session
+            held = lake.table(spec).filter(offset_ranges_filter(seen)).select(*RECORD_KEY)
+            return append(lake, spec, records.join(held, RECORD_KEY, "left_anti"), operation="STREAMING UPDATE").rows_inserted
+        return append(lake, spec, records, operation="STREAMING UPDATE").rows_inserted
+    finally:
+        records.unpersist()
 
 
 def consume(lake: Lake, source: DataFrame, group: str) -> None:
     """Run the consumer group ``group`` over everything available, resuming from its checkpoint."""
     lake.create_layers(("bronze",))
     lake.create_table(CONSUMED)
-    decoded = decode_messages(source)
-    writer = decoded.writeStream.foreachBatch(lambda batch, _epoch: land_batch(lake, CONSUMED, batch))
+    decoded, ranges = decode_messages(source), f"{lake.root}/_offsets/{CONSUMED.name}"
+    writer = decoded.writeStream.foreachBatch(lambda batch, number: land_batch(lake, CONSUMED, batch, ranges, number))
     run_available(writer, f"{lake.root}/_checkpoints/consumer-{group}")
     lake.spark.catalog.refreshTable(lake.table_name(CONSUMED))
 
@@ -174,10 +190,11 @@ def send_time(text: F.Column) -> F.Column:
 @utc_job
 def message_send_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic: records, parsed send times, and the least, greatest and mean delay to the broker."""
-    msgs = read_input(spark, folder, "topic_messages").dropDuplicates(RECORD_KEY)
     sent = send_time(utf8_text(F.col("value")))
     micros = F.unix_micros("timestamp") - F.unix_micros(sent)
-    rows = msgs.select("topic", micros.alias("_us"), (micros / F.lit(1000.0)).alias("latency_ms"))
+    # Redelivered copies are dropped once the message has shrunk to its delay.
+    rows = read_input(spark, folder, "topic_messages").select(*RECORD_KEY, micros.alias("_us")).dropDuplicates(RECORD_KEY)
+    rows = rows.withColumn("latency_ms", F.col("_us") / F.lit(1000.0))
     # The mean of exact microseconds, divided once, is the same whatever order rows are added in.
     return rows.groupBy("topic").agg(
         F.count(F.lit(1)).alias("records"), F.count("latency_ms").alias("parsed"),
@@ -208,10 +225,12 @@ FROM l GROUP BY topic
 def expire_records(lake: Lake, spec: TableSpec, now: dt.datetime, retention_hours: int = RETENTION_HOURS) -> None:
     """Delete landed records whose broker time is older than the retention, decided per row.
 
-    Only partitions that hold expired rows are rewritten.
+    Months that lie wholly before the limit are dropped by their name; only the month that holds the limit is read.
     """
-    cutoff = F.lit(now - dt.timedelta(hours=retention_hours)).cast("timestamp")
-    delete_rows(lake, spec, F.col("timestamp") < cutoff)
+    limit = now - dt.timedelta(hours=retention_hours)
+    month = limit.astimezone(dt.timezone.utc).date().replace(day=1)
+    drop_partitions(lake, spec, F.col("landed_month") < F.lit(month))
+    delete_rows(lake, spec, (F.col("timestamp") < F.lit(limit).cast("timestamp")) & (F.col("landed_month") == F.lit(month)))
 
 
 @utc_job
