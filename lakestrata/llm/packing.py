@@ -30,6 +30,9 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: White space outside ASCII, as UTF-8.
 _WIDE_SPACE = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
 
+#: The tokenizer's only special token; in a text it counts as that token too.
+_END = re.compile(rb"<\|endoftext\|>")
+
 
 class WordTokenizer:
     """Token ids of many texts at once."""
@@ -37,6 +40,7 @@ class WordTokenizer:
     def __init__(self, ranks: bytes):
         table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
         self.encoder = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
+        self.end = len(table)  # the id behind the vocabulary's own
         self.known: dict[int, list[int]] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -50,6 +54,9 @@ class WordTokenizer:
         for m in _WIDE_SPACE.finditer(data):  # such a text is encoded whole
             i = np.searchsorted(bounds, m.start(), side="right") - 1
             first[bounds[i]:bounds[i + 1]] = False
+        for m in _END.finditer(data):  # a token of its own, which what stands beside it never joins
+            first[m.start()] = True
+            first[m.end():m.end() + 1] = True
         first[bounds[:-1][bounds[:-1] < bounds[1:]]] = True
         starts = np.flatnonzero(first)
         sizes = np.diff(np.append(starts, len(data)))
@@ -62,7 +69,8 @@ class WordTokenizer:
         for name, s, n in zip(names.tolist(), starts[one].tolist(), sizes[one].tolist()):
             found = known.get(name)
             if found is None:
-                found = self.encoder.encode_ordinary(raw[s:s + n].decode("utf-8", "replace"))
+                word = raw[s:s + n]
+                found = [self.end] if _END.fullmatch(word) else self.encoder.encode_ordinary(word.decode("utf-8", "replace"))
                 if n < 64:
                     known[name] = found
             ids.append(found)

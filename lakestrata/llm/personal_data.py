@@ -222,17 +222,20 @@ def sanitise(docs: DataFrame, threshold: float = 0.9, support: int = 3) -> DataF
     found = revealing_spans(docs, threshold, support).where(F.size("spans") + F.size("terms") > 0)
     found = found.groupBy("doc_id", "text_key").agg(F.first(F.array_sort(F.concat("spans", "terms"))).alias("_spans")).select(
         F.col("doc_id").alias("_d"), F.col("text_key").alias("_k"), "_spans")
-    joined = docs.join(found, docs["doc_id"].cast("long").eqNullSafe(F.col("_d")) & (F.xxhash64(docs["text"]) == F.col("_k")), "left")
+    # The document's own columns travel in one struct, so that none can clash with those used here.
+    text = F.col("_doc.text")
+    joined = docs.select(F.struct(*docs.columns).alias("_doc")).join(
+        found, F.col("_doc.doc_id").cast("long").eqNullSafe(F.col("_d")) & (F.xxhash64(text) == F.col("_k")), "left")
 
     # Pieces between spans, joined again; ``done`` is the end of what has been copied so far.
     cut = F.aggregate(
         "_spans", F.struct(F.lit("").alias("out"), F.lit(0).alias("done")),
         lambda a, s: F.when(s["start"] < a["done"], F.struct(a["out"].alias("out"), F.greatest(a["done"], s["end"]).alias("done"))).otherwise(
-            F.struct(F.concat(a["out"], F.substring(docs["text"], a["done"] + 1, s["start"] - a["done"]), F.lit("<"),
+            F.struct(F.concat(a["out"], F.substring(text, a["done"] + 1, s["start"] - a["done"]), F.lit("<"),
                               F.upper(F.get(F.array(*map(F.lit, KINDS)), s["kind"])), F.lit(">")).alias("out"), s["end"].alias("done"))),
-        lambda a: F.concat(a["out"], F.substring(docs["text"], a["done"] + 1, F.length(docs["text"]))))
-    clean = F.when(F.col("_spans").isNull(), docs["text"]).otherwise(cut)
-    return joined.select(*[clean.alias(c) if c == "text" else docs[c] for c in docs.columns])
+        lambda a: F.concat(a["out"], F.substring(text, a["done"] + 1, F.length(text))))
+    clean = F.when(F.col("_spans").isNull(), text).otherwise(cut)
+    return joined.select(*[clean.alias(c) if c == "text" else F.col("_doc")[c].alias(c) for c in docs.columns])
 
 
 def document_spans(spark: SparkSession, folder: str) -> DataFrame:

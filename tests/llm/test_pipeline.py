@@ -26,3 +26,20 @@ def test_stages_keep_clean_documents_and_columns(spark, tmp_path):
     assert seen["personal data"].where("doc_id is null").first().text == "mail me at <EMAIL>"
     assert seen["source mix"].groupBy("doc_id").count().agg(F.max("count")).first()[0] <= 3
     assert {r.doc_id for r in seen["packing"].collect()} == {r.doc_id for r in seen["source mix"].collect()}
+
+
+def test_columns_of_documents_never_clash(spark, tmp_path):
+    extra = ["_doc", "_key", "_nth", "_k", "_n", "_d", "_spans", "toxic_score", "terms", "probability", "_mix", "_mine", "_copy", "d", "k", "s", "key"]
+    text = lambda i: f"{' '.join(f'w{(i * 31 + j * j) % 97}x{i}' for j in range(20))} me{i}@mail.example.com"  # made-up addresses
+    rows = [(i, text(i), "en", "s", len(text(i)), *[i] * len(extra)) for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{c} int" for c in extra))
+    spark.createDataFrame([(i, i % 2) for i in range(4)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        docs, columns = corpus_pipeline.staged(stage(spark, docs, str(tmp_path)), "stage"), docs.columns
+        assert docs.columns == columns and docs.count() and all(set(r[5:]) == {r.doc_id} for r in docs.collect())
+
+
+def test_empty_tables_give_empty_results(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
