@@ -13,10 +13,15 @@ from lakestrata.llm import jaccard, mixing, packing, personal_data, toxicity
 from lakestrata.llm.staging import read_table, staged
 
 
+def _whole(docs: DataFrame) -> DataFrame:
+    """The text, and all columns of a document in one struct, so that none can clash with those of a stage."""
+    return docs.select(F.struct(*docs.columns).alias("_doc"), "text")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model, fitted on all labels, does not reject."""
     model = toxicity.fit_toxicity(docs, read_table(spark, folder, "labels"))
-    return toxicity.score_toxicity(docs, model).where("toxic_score < 0.5").select(*docs.columns)
+    return toxicity.score_toxicity(_whole(docs), model).where("toxic_score < 0.5").select("_doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,11 +34,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     # The group's first row is found by a minimum, which Spark combines before shuffling.
     kept = groups.groupBy(F.coalesce("component_id", "text_key").alias("g"), F.col("component_id").isNull()).agg(F.min(first).alias("one"))
     kept = kept.select(F.col("one.doc_id").alias("_near_id"), F.col("one.text_key").alias("_near_key"))
-    key = F.xxhash64("text")
     worded = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    found = docs.where(worded).withColumn("_k", key).join(kept, F.col("doc_id").cast("long").eqNullSafe(F.col("_near_id")) & (F.col("_k") == F.col("_near_key")), "left_semi")
-    same = Window.partitionBy("doc_id", "_k").orderBy(*[F.col(c) for c in docs.columns if c != "text"])
-    found = found.withColumn("_n", F.row_number().over(same)).where("_n = 1").select(*docs.columns)
+    found = _whole(docs.where(worded)).withColumn("_key", F.xxhash64("text")).join(
+        kept, F.col("_doc.doc_id").cast("long").eqNullSafe(F.col("_near_id")) & (F.col("_key") == F.col("_near_key")), "left_semi")
+    same = Window.partitionBy("_doc.doc_id", "_key").orderBy(*[F.col("_doc")[c] for c in docs.columns if c != "text"])
+    found = found.withColumn("_nth", F.row_number().over(same)).where("_nth = 1").select("_doc.*")
     return found.unionByName(docs.where(~worded))
 
 
@@ -49,8 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     copies = mixing.mix_sources(staged(sizes, "mix_sizes")).groupBy("doc_id", "key", "source").agg(
         F.sum("copies").alias("copies"), F.count("*").alias("rows"))
     copies = copies.select(F.col("doc_id").alias("d"), F.col("key").alias("k"), F.col("source").alias("s"), F.struct("copies", "rows").alias("_mix"))
-    # The document's own columns travel in one struct, so that none can clash with those of the mix.
-    whole = docs.select(F.struct(*docs.columns).alias("_doc"), F.xxhash64("text").alias("_key"))
+    whole = _whole(docs).select("_doc", F.xxhash64("text").alias("_key"))
     taken = whole.join(copies, F.col("_doc.doc_id").eqNullSafe(F.col("d")) & (F.col("_key") == F.col("k")) & F.col("_doc.source").eqNullSafe(F.col("s")))
     # Equal rows share their copies: a running number gives each the whole part and spreads the rest.
     nth, given, rows = F.row_number().over(Window.partitionBy("d", "k", "s").orderBy(F.lit(0))), F.col("_mix.copies"), F.col("_mix.rows")
