@@ -6,7 +6,7 @@ best unused neighbours, which fill the window one after the other. What does not
 only a shard's last sequence can be short.
 
 Text is tokenised by distinct word: a word with the white space before it always gives the same ids, since the
-tokenizer's own split never joins across the start of white space. Each task keeps the words it has seen.
+tokenizer's own split never joins across the start of white space.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from lakestrata.llm.staging import read_table
 from lakestrata.llm.textops import _CODES, _SPACE, mix, powers, slices, text_bytes
 
-WINDOW, SHARD_DOCS, QUERY_TERMS, KNOWN_WORDS = 1024, 2048, 24, 400_000
+WINDOW, SHARD_DOCS, QUERY_TERMS = 1024, 2048, 24
 #: How the byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space outside ASCII, as UTF-8.
@@ -41,7 +41,11 @@ class WordTokenizer:
         table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
         self.encoder = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
         self.end = len(table)  # the id behind the vocabulary's own
-        self.known: dict[int, list[int]] = {}
+        self.width = np.zeros(65536, np.int64)
+        self.width[list(table.values())] = list(map(len, table))
+
+    def _alone(self, word: bytes) -> list[int]:
+        return [self.end] if _END.fullmatch(word) else self.encoder.encode_ordinary(word.decode())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text's followed by id 0, and the bounds of each text."""
@@ -51,8 +55,10 @@ class WordTokenizer:
         space = _SPACE[data]
         first = space.copy()
         first[1:] &= ~space[:-1]
+        wide = np.zeros(len(texts), dtype=bool)
         for m in _WIDE_SPACE.finditer(data):  # such a text is encoded whole
-            i = np.searchsorted(bounds, m.start(), side="right") - 1
+            wide[np.searchsorted(bounds, m.start(), side="right") - 1] = True
+        for i in np.flatnonzero(wide):
             first[bounds[i]:bounds[i + 1]] = False
         for m in _END.finditer(data):  # a token of its own, which what stands beside it never joins
             first[m.start()] = True
@@ -62,22 +68,23 @@ class WordTokenizer:
         sizes = np.diff(np.append(starts, len(data)))
         place = np.arange(len(data)) - np.repeat(starts, sizes)
         hashes = mix(np.add.reduceat(_CODES[data] * powers(int(sizes.max()))[place], starts))
-        names, one, which = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        known, raw, ids = self.known, data.tobytes(), []
-        for name, s, n in zip(names.tolist(), starts[one].tolist(), sizes[one].tolist()):
-            found = known.get(name)
-            if found is None:
-                word = raw[s:s + n]
-                found = [self.end] if _END.fullmatch(word) else self.encoder.encode_ordinary(word.decode("utf-8", "replace"))
-                if n < 64:
-                    known[name] = found
-            ids.append(found)
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for x in ids for i in x), np.uint16, int(lengths.sum()))
+        _, one, which = np.unique(hashes, return_index=True, return_inverse=True)
+        heads, n = starts[one], sizes[one]
+        # Words between white space and ink can stand back to back without changing each other's ids, so they are encoded
+        # in one go and told apart by the bytes of each id. The few others are encoded one by one.
+        plain = _SPACE[data[heads]] & ~_SPACE[data[heads + n - 1]] & ~wide[np.searchsorted(bounds, heads, side="right") - 1]
+        ends = np.cumsum(n[plain])
+        joined = data[np.repeat(heads[plain] - ends + n[plain], n[plain]) + np.arange(ends[-1] if len(ends) else 0)]
+        ids = np.array(self.encoder.encode_ordinary(joined.tobytes().decode()), np.uint16)
+        lengths = np.zeros(len(heads), np.int64)
+        lengths[plain] = np.diff(np.searchsorted(np.cumsum(self.width[ids]), ends, side="right"), prepend=0)
+        others = [self._alone(data[i:i + k].tobytes()) for i, k in zip(heads[~plain].tolist(), n[~plain].tolist())]
+        lengths[~plain] = list(map(len, others))
+        flat = np.concatenate([ids, np.array([i for x in others for i in x], np.uint16)])
+        order = np.argsort(~plain, kind="stable")
+        before = np.zeros(len(heads), np.int64)
+        before[order] = np.cumsum(lengths[order]) - lengths[order]
         n = lengths[which]
-        before = np.cumsum(lengths) - lengths
         at = np.repeat(before[which] - np.cumsum(n) + n, n) + np.arange(n.sum())
         ends = np.concatenate([[0], np.cumsum(n)])[np.searchsorted(starts, bounds)]
         return np.insert(flat[at], ends[1:], 0), ends + np.arange(len(ends))
