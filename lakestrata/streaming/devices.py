@@ -58,7 +58,9 @@ def parse_payloads(df: DataFrame) -> DataFrame:
     # A mark that the text cannot know of stands behind it in one array, so anything but one whole value shifts or hides it.
     mark = F.xxhash64("payload")
     with session_conf(df.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):  # the last of equal keys counts
-        df = df.select("flow_id", "payload", "received_at", F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]"))).alias("_whole"))
+        whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")))
+        # Exploding a single element keeps Spark from parsing the text again for every column taken from it.
+        df = df.select("flow_id", "payload", "received_at", F.explode(F.array(whole)).alias("_whole"))
     second, third = (F.variant_get("_whole", f"$[{i}]", "variant") for i in (1, 2))
     one = (F.try_variant_get("_whole", "$[1]", "bigint") == mark) & second.isNotNull() & third.isNull()
     doc = F.when(one, F.variant_get("_whole", "$[0]", "variant"))
