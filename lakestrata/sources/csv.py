@@ -2,9 +2,8 @@
 
 Writing quotes the fields that need it, doubles inner quotes, writes an empty string as ``""`` and
 a null as an empty field, and keeps leading and trailing blanks (Spark's CSV writer trims them unless
-told not to). Reading takes only an unquoted empty field as null, so empty strings come back empty. Reading binds the declared schema by position and, for
-text that may hold line breaks, parses records across lines; such files are read one task per
-file, so write them as many files of moderate size.
+told not to). Reading takes only an unquoted empty field as null, so empty strings come back empty, and binds the declared
+schema by position. A quoted field may hold line breaks; large files are still read by many tasks (see ``read_csv_records``).
 """
 
 from __future__ import annotations
@@ -12,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakestrata.sources.records import read_csv_records
+
 WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -45,9 +46,14 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", options: di
 
 def read_csv_typed(spark: SparkSession, path: str, columns: list[tuple[str, str]],
                    options: dict[str, str] | None = None) -> DataFrame:
-    """Read headed CSV into a declared schema, binding by position; header names are ignored."""
+    """Read headed CSV into a declared schema, binding by position; header names are ignored.
+
+    ``options`` are those of Spark's CSV reader that concern single records, such as ``sep`` or ``nullValue``. A double quote
+    inside a field must be doubled.
+    """
     schema = ", ".join(f"`{name}` {type_name}" for name, type_name in columns)
-    return spark.read.options(**{**READ_OPTIONS, **(options or {})}).schema(schema).csv(path)
+    parsed = F.from_csv("record", schema, {**READ_OPTIONS, **(options or {})})
+    return read_csv_records(spark, path).select(F.inline(F.array(parsed)))
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
