@@ -48,7 +48,7 @@ def build_layers(lake: Lake, tags: DataFrame, ratings: DataFrame, load_time: dt.
     append(lake, GOLD_MOVIE_STATS, movie_stats(lake.table(SILVER_RATINGS), lake.table(SILVER_TAGS)))
 
 
-def _buckets(spec: TableSpec, movies: DataFrame) -> list[tuple]:
+def movie_partitions(spec: TableSpec, movies: DataFrame) -> list[tuple]:
     """The partitions that hold the given movies."""
     bucket = F.expr(spec.column("movie_bucket").generated)
     return [tuple(r) for r in movies.select(bucket.alias("movie_bucket")).distinct().collect()]  # at most MOVIE_BUCKETS rows
@@ -59,7 +59,7 @@ def refresh_movie_stats(lake: Lake, movies: DataFrame, ratings: DataFrame, tags:
 
     A movie without silver rows loses its gold row. ``ratings`` and ``tags`` may hold other movies too.
     """
-    parts = _buckets(GOLD_MOVIE_STATS, movies)
+    parts = movie_partitions(GOLD_MOVIE_STATS, movies)
     if not parts:
         return WriteResult()
     scope = lake.table(GOLD_MOVIE_STATS).filter(partition_filter(GOLD_MOVIE_STATS, parts))
@@ -90,7 +90,7 @@ def carry_tag_changes(lake: Lake, updates: DataFrame, merge_time: dt.datetime) -
     with lake.staging() as stage:
         differing = stage(now.join(was, TAG_ROW, "full_outer").filter(F.col("now").isNull() | F.col("was").isNull()), "differing_tags")
         movies = stage(differing.select("movieId").distinct(), "differing_movies")
-        parts = _buckets(SILVER_TAGS, movies)
+        parts = movie_partitions(SILVER_TAGS, movies)
         if not parts:
             return WriteResult()
         scope = lake.table(SILVER_TAGS).filter(partition_filter(SILVER_TAGS, parts))
