@@ -59,6 +59,7 @@ CHECKED = [
     (messages.consumer_lag, messages.CONSUMER_LAG_SQL),
     (gold.user_retention_cohorts, gold.USER_RETENTION_COHORTS_SQL),
     (bronze.tag_versions, bronze.TAG_VERSIONS_SQL),
+    (sales.revenue_completeness, sales.REVENUE_COMPLETENESS_SQL),
     (sales.publish_messages, sales.PUBLISH_MESSAGES_SQL),
 ]
 
