@@ -100,18 +100,19 @@ def rows_by_partition(spec: TableSpec, df: DataFrame) -> dict[tuple, int]:
 
 def rewrite_partitions(lake: Lake, spec: TableSpec, new_rows: DataFrame, affected: list[tuple], operation: str,
                        result: WriteResult, file_column: str | None = None, files: int | None = None,
-                       max_records_per_file: int | None = None) -> WriteResult:
+                       max_records_per_file: int | None = None, rebalance: bool = True) -> WriteResult:
     """Replace the contents of the ``affected`` partitions with ``new_rows`` and record ``result``.
 
     ``new_rows`` must hold the complete new contents of those partitions and no other rows. It may be
     computed from the table itself: a dynamic overwrite writes new files next to the old ones and puts
     them in place once all tasks are done. Rows are spread over tasks by partition and size, or, if
-    ``file_column`` is given, by that number below ``files``.
+    ``file_column`` is given, by that number below ``files``. Without ``rebalance`` the tasks that hold
+    them write them.
     """
     rows = guard(spec, complete(spec, new_rows, keep=(file_column,) if file_column else ()))
     if file_column:
         rows = rows.repartitionById(files, F.col(file_column)).select(*spec.table_order)
-    else:
+    elif rebalance:
         rows = rows.hint("rebalance", *spec.partitioned_by)
     obs = Observation(f"rewrite_{spec.name}")
     # The partitions that keep rows: one entry per partition.
@@ -194,7 +195,8 @@ def delete_rows(lake: Lake, spec: TableSpec, predicate: Column) -> WriteResult:
         record(lake, spec, "DELETE", result)
         return result
     kept = delete_where(table.filter(partition_filter(spec, list(hits))), predicate)
-    return rewrite_partitions(lake, spec, kept, list(hits), "DELETE", result)
+    # What is left of a file is written by the task that reads it, so no row is shuffled.
+    return rewrite_partitions(lake, spec, kept, list(hits), "DELETE", result, rebalance=False)
 
 
 def update_rows(lake: Lake, spec: TableSpec, predicate: Column, assignments: dict[str, Column],

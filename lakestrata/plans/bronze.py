@@ -58,7 +58,8 @@ def load_to_bronze(lake: Lake, spec: TableSpec, rows: DataFrame, load_time: dt.d
     """Create the lake's layers and the table if absent, then append the stamped rows."""
     lake.create_layers()
     lake.create_table(spec)
-    return append(lake, spec, stamp_load_time(rows, load_time))
+    # One load time is one partition: tasks write what they read.
+    return append(lake, spec, stamp_load_time(rows, load_time), rebalance=False)
 
 
 def _bronze(spark: SparkSession, folder: str, dataset: str, spec: TableSpec,

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from lakestrata.lake.catalog import Lake
 from lakestrata.lake.compaction import compact
 from lakestrata.lake.spec import BRONZE_RATINGS
 from lakestrata.lake.writes import append, delete_rows, merge_rows, update_rows
+from lakestrata.plans.bronze import load_to_bronze
 from lakestrata.streaming.devices import land_payloads
 from lakestrata.streaming.sources import file_stream
+from lakestrata.workspace import session_conf
 
 
 def _lake(spark, name, rows=3000, files=1):
@@ -69,3 +73,15 @@ def test_a_busy_date_is_written_by_several_tasks(spark, tmp_path):
     files = landed.groupBy("received_date").agg(F.countDistinct("_metadata.file_path").alias("files"), F.count("*").alias("n"))
     busy = files.orderBy(F.desc("n")).first()
     assert landed.count() == 4000 and busy.files > 1 and files.where("n = 1 and files > 1").count() == 0
+
+
+def test_loads_and_deletes_leave_rows_in_their_tasks(spark):
+    lake = Lake.fresh(spark, "in_place")
+    rows = spark.range(0, 400, 1, 4).selectExpr("int(id) userId", "1 movieId", "float(3) rating", "int(id) timestamp_event")
+    load_to_bronze(lake, BRONZE_RATINGS, rows, dt.datetime(2024, 1, 1))
+    files = lambda: lake.table(BRONZE_RATINGS).groupBy(F.input_file_name()).agg(F.min("userId"), F.max("userId")).collect()
+    ranges = lambda: sorted(tuple(r)[1:] for r in files())
+    assert ranges() == [(0, 99), (100, 199), (200, 299), (300, 399)]
+    with session_conf(spark, {"spark.sql.files.maxPartitionBytes": "100000", "spark.sql.files.openCostInBytes": "100000"}):
+        delete_rows(lake, BRONZE_RATINGS, F.col("userId") == 100)
+    assert ranges() == [(0, 99), (101, 199), (200, 299), (300, 399)]
