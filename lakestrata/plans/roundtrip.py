@@ -40,9 +40,10 @@ def csv_parquet_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
         changed = folder_state(spark, path) != before
         back = read_csv_inferred(spark, path) if fmt == "csv" else spark.read.parquet(path)
         same = same_multiset(cast_like(back, ratings), ratings)
-        view = file_backed_view(spark, f"ratings_{fmt}_{root.rsplit('-', 1)[-1]}", path, fmt,
-                                {"header": "true", "inferSchema": "true"} if fmt == "csv" else None)
+        name = f"ratings_{fmt}_{root.rsplit('-', 1)[-1]}"
+        view = file_backed_view(spark, name, path, fmt, {"header": "true", "inferSchema": "true"} if fmt == "csv" else None)
         rows.append((fmt, back.count(), same, view.count(), changed))
+        spark.catalog.dropTempView(name)
     return spark.createDataFrame(rows, "format string, rows bigint, same_rows boolean, view_rows bigint, "
                                        "second_write_changed boolean")
 

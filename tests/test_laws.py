@@ -131,6 +131,7 @@ def test_table_history_of_the_staged_upsert(spark):
 
 def test_csv_and_parquet_round_trip_report(spark):
     got = {r.format: r for r in roundtrip.csv_parquet_roundtrip(spark, sf("odd")).collect()}
+    assert not [t.name for t in spark.catalog.listTables() if t.isTemporary and t.name.startswith("ratings_")]
     n = read_input(spark, sf("odd"), "movie_ratings").count()
     for fmt in ("csv", "parquet"):
         r = got[fmt]
