csv_parquet_roundtrip: read the written copies fewer times

Symptom: The job read every written copy several times for one report.
Evidence: For 600,000 ratings it read 7,200,004 rows. The CSV files were read five times: twice to find the same column types, once to compare, and twice to count.
Fix: The view takes the columns already found. A copy that holds the same rows as the input has as many, so only one that differs is counted by itself.
Effect: at 1 GB of input CPU 1517 -> 1094 s, shuffle 4.45 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 11.06 -> 7.68 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 7234 -> 5844 s, shuffle 26.68 -> 26.68 GB, spill 5.47 -> 5.47 GB, read 68.32 -> 47.22 GB, longest task 39 -> 32 s, peak JVM execution memory of a task 885 -> 885 MB; with hot keys, at 1 GB of input CPU 1359 -> 1214 s, shuffle 4.34 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 10.76 -> 7.52 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -29,7 +29,7 @@ def csv_parquet_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Write ratings as headed CSV and as Parquet with mode ignore, twice; read both back and via views."""
     ratings = read_input(spark, folder, "movie_ratings")
     root = new_run_folder(spark, "csv_parquet_roundtrip")
-    rows = []
+    rows, written = [], ratings.count()
     for fmt in ("csv", "parquet"):
         path = f"{root}/ratings_{fmt}"
         writer = (lambda mode, p=path: ratings.write.mode(mode).option("header", "true").csv(p)) if fmt == "csv" \
@@ -41,8 +41,9 @@ def csv_parquet_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
         back = read_csv_inferred(spark, path) if fmt == "csv" else spark.read.parquet(path)
         same = same_multiset(cast_like(back, ratings), ratings)
         name = f"ratings_{fmt}_{root.rsplit('-', 1)[-1]}"
-        view = file_backed_view(spark, name, path, fmt, {"header": "true", "inferSchema": "true"} if fmt == "csv" else None)
-        rows.append((fmt, back.count(), same, view.count(), changed))
+        view = file_backed_view(spark, name, path, fmt, {"header": "true"} if fmt == "csv" else None, back.schema)
+        # Equal multisets have equally many rows, so only a copy that differs is counted by itself.
+        rows.append((fmt, written if same else back.count(), same, view.count(), changed))
         spark.catalog.dropTempView(name)
     return spark.createDataFrame(rows, "format string, rows bigint, same_rows boolean, view_rows bigint, "
                                        "second_write_changed boolean")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,11 +17,15 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None
 
 
 def file_backed_view(spark: SparkSession, view: str, path: str, fmt: str = "parquet",
-                     options: dict[str, str] | None = None) -> DataFrame:
-    """Expose files to SQL under a session name, as ``CREATE TEMPORARY VIEW … USING``."""
+                     options: dict[str, str] | None = None, schema: StructType | None = None) -> DataFrame:
+    """Expose files to SQL under a session name, as ``CREATE TEMPORARY VIEW … USING``.
+
+    With a known ``schema`` Spark need not find it in the files, which for text files is a pass over them.
+    """
     opts = {"path": path, **(options or {})}
     rendered = ", ".join(f"`{k}` '{_quote(v)}'" for k, v in opts.items())
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{view}` USING {fmt} OPTIONS ({rendered})")
+    columns = f" ({schema.toDDL()})" if schema else ""
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{view}`{columns} USING {fmt} OPTIONS ({rendered})")
     return spark.table(view)
 
 

@@ -16,7 +16,7 @@ from lakestrata.lake.catalog import Lake
 from lakestrata.lake.compaction import compact, partition_files
 from lakestrata.lake.spec import BRONZE_RATINGS, BRONZE_TAGS
 from lakestrata.plans import bronze, lake_admin, profiles, roundtrip
-from lakestrata.sources.files import read_input
+from lakestrata.sources.files import file_backed_view, read_input
 
 RATING_COLUMNS = ["userId", "movieId", "rating", "timestamp_event"]
 
@@ -138,6 +138,28 @@ def test_csv_and_parquet_round_trip_report(spark):
         assert (r.rows, r.same_rows, r.view_rows, r.second_write_changed) == (n, True, n, False)
 
 
+def test_round_trip_counts_a_copy_that_differs_by_itself(spark, monkeypatch, tmp_path):
+    spark.range(5).write.parquet(str(tmp_path / "shorter"))
+    monkeypatch.setattr(roundtrip, "read_csv_inferred", lambda s, path: s.read.parquet(str(tmp_path / "shorter")).selectExpr(
+        "id AS userId", "id AS movieId", "id AS rating", "id AS timestamp_event"))
+    got = {r.format: r for r in roundtrip.csv_parquet_roundtrip(spark, sf("odd")).collect()}
+    n = read_input(spark, sf("odd"), "movie_ratings").count()
+    assert [(got[f].rows, got[f].same_rows, got[f].view_rows) for f in ("csv", "parquet")] == [(5, False, n), (n, True, n)]
+
+
+def test_view_of_known_columns_reads_no_file_before_it_is_queried(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "x"), (None, None)], "`a b` int, c string")
+    rows.write.option("header", "true").csv(str(tmp_path / "csv"))
+    spark.sparkContext.setJobGroup("known columns", "")
+    try:
+        view = file_backed_view(spark, "known_columns", str(tmp_path / "csv"), "csv", {"header": "true"}, rows.schema)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("known columns")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert view.schema.simpleString() == rows.schema.simpleString() and sorted(view.collect(), key=str) == sorted(rows.collect(), key=str)
+    spark.catalog.dropTempView("known_columns")
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_quartiles_within_rank_error(spark, folder):
     path = sf(folder)
