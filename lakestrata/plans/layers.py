@@ -153,8 +153,9 @@ def erase_users(lake: Lake, users: list[int], erase_time: dt.datetime) -> DataFr
     before, theirs = _row_counts(lake), F.col("userId").isin(users)
     tags, ratings = lake.table(SILVER_TAGS), lake.table(SILVER_RATINGS)
     movies = tags.filter(theirs).select("movieId").union(ratings.filter(theirs).select("movieId")).distinct()
-    # Gold first: as long as silver holds their rows, a run that stopped here finds the same movies again.
-    changed = refresh_movie_stats(lake, movies, ratings.filter(~theirs), tags.filter(~theirs), erase_time)
+    with lake.staging() as stage:  # the refresh asks for the movies several times; silver is searched for them once
+        # Gold first: as long as silver holds their rows, a run that stopped here finds the same movies again.
+        changed = refresh_movie_stats(lake, stage(movies, "erased_movies"), ratings.filter(~theirs), tags.filter(~theirs), erase_time)
     for spec in (SILVER_TAGS, SILVER_RATINGS, BRONZE_TAGS, BRONZE_RATINGS):
         delete_rows(lake, spec, theirs)
     after = _row_counts(lake)

@@ -76,6 +76,19 @@ def test_a_refresh_that_stopped_halfway_is_made_good(spark, lake, monkeypatch):
     assert {r.tag for r in lake.table(SILVER_TAGS).filter("movieId in (3, 50)").collect()} == {"new", "first"} and _stats(lake)[50] == (0, None, 1, 1)
 
 
+def test_an_erasure_searches_silver_once_for_the_movies(spark, lake, monkeypatch):
+    real, plans = layers.refresh_movie_stats, []
+
+    def watched(lake, movies, *rest):
+        plans.append((movies._jdf.queryExecution().optimizedPlan().toString(), sorted(r.movieId for r in movies.collect())))
+        return real(lake, movies, *rest)
+
+    monkeypatch.setattr(layers, "refresh_movie_stats", watched)
+    layers.erase_users(lake, [4], T[1])
+    (plan, movies), = plans
+    assert movies == [7, 8] and "userId" not in plan
+
+
 def test_no_file_holds_an_erased_user(spark, lake):
     held = (BRONZE_TAGS, BRONZE_RATINGS, SILVER_TAGS, SILVER_RATINGS)
     others = [rows_of(lake.table(s).filter("userId is null or userId <> 4")) for s in held]
